@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmart.operators import dimensions, facts, kpis
-from funnelmart.sources.tables import RawTables
+from funnelmart import schemas
+from funnelmart.functions import keys
+from funnelmart.operators import audience, dimensions, facts, kpis, pricing, quality, reach
+from funnelmart.plans import loads, mart
+from funnelmart.session import new_work_dir
+from funnelmart.sources import landing, store
+from funnelmart.sources.tables import LANDING, RATE_CARD, RawTables, read_table
 
 # Dashboard slice of ``filtered_overview``: two campaigns, two channels and the
 # last quarter of 2025 by first-lead day.
@@ -186,3 +191,143 @@ def campaign_spend_and_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_marketing_totals(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.daily_marketing_totals(facts.fact_marketing_daily(_raw(spark, folder).marketing))
+
+
+# --- quality checks --------------------------------------------------------
+
+def approvals_without_application(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approvals_without_application(_funnel(spark, folder))
+
+
+def cards_without_account(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cards_without_account(_funnel(spark, folder))
+
+
+def rates_above_one(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rates_above_one(_kpis(spark, folder))
+
+
+def stage_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stage_order_violations(_funnel(spark, folder))
+
+
+def reconcile_with_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reconcile_with_raw(_raw(spark, folder))
+
+
+def required_field_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_field_check(_raw(spark, folder))
+
+
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_summary(_raw(spark, folder))
+
+
+def campaigns_with_many_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.campaigns_with_many_sources(_raw(spark, folder).marketing)
+
+
+def events_without_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.events_without_customer(_raw(spark, folder))
+
+
+def repeated_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_customer_records(_raw(spark, folder).customers)
+
+
+# --- pricing, audience split and reach -------------------------------------
+
+def _rate_card(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, RATE_CARD)
+
+
+def apply_rate_card(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.apply_rate_card(_raw(spark, folder).marketing, _rate_card(spark, folder))
+
+
+def repriced_marketing_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.repriced_marketing_daily(_raw(spark, folder).marketing, _rate_card(spark, folder))
+
+
+def assign_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.assign_weighted(_raw(spark, folder).customers)
+
+
+def split_group_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.split_group_funnel(_funnel(spark, folder))
+
+
+def approx_reach_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.approx_reach_by_campaign(_raw(spark, folder).marketing)
+
+
+def approx_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.approx_daily_reach(_raw(spark, folder).marketing)
+
+
+# --- landing files -----------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LANDING)
+
+
+# Business key of a landing line: "L" and the line id in at least 12 digits.
+LINE_KEY_PREFIX, LINE_KEY_WIDTH = "L", 12
+
+
+def format_key(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _landing(spark, folder)
+    return lines.select(
+        "line_id", keys.format_key("line_id", LINE_KEY_PREFIX, LINE_KEY_WIDTH).alias("line_key"))
+
+
+def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.normalize_timestamps(_landing(spark, folder))
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.load_report(_landing(spark, folder))
+
+
+def _load(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    work = new_work_dir(spark, f"load-{kind}")
+    loaded = loads.load_csv(spark, _landing(spark, folder), kind, f"{work}/{kind}",
+                            f"{work}/{kind}_quarantine")
+    return loaded.table
+
+
+def load_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "customers")
+
+
+def load_marketing_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "marketing_events")
+
+
+def load_product_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "product_events")
+
+
+# --- stores and the mart -------------------------------------------------------
+
+def store_marketing_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'store')}/marketing_events"
+    store.store_by_day(_raw(spark, folder).marketing, path, store.MARKETING_CLUSTER)
+    return store.read_by_day(spark, path, schemas.RAW_MARKETING_EVENTS)
+
+
+def store_product_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'store')}/product_events"
+    store.store_by_day(_raw(spark, folder).products, path, store.PRODUCT_CLUSTER)
+    return store.read_by_day(spark, path, schemas.RAW_PRODUCT_EVENTS)
+
+
+def build_mart(spark: SparkSession, folder: str) -> DataFrame:
+    tables = mart.build_mart(spark, _raw(spark, folder), new_work_dir(spark, "mart"))
+    return mart.mart_sizes(tables)
+
+
+def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "mart")
+    tables = mart.build_mart(spark, _raw(spark, folder), f"{work}/parquet")
+    return mart.mart_sizes(mart.export_mart_csv(spark, tables, f"{work}/csv"))

@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table broadcast on purpose; beyond it the join is left to
+# Catalyst and adaptive execution (sort-merge, or broadcast if the runtime
+# size turns out small).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when a count proves it has at most
+    ``max_rows`` rows; otherwise unchanged. Meant for stored lookup tables, whose
+    count is cheap (Parquet footers), not for derived results."""
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
