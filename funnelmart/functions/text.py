@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: either a double-quoted value ("" inside is an escaped quote) that
-# ends at a comma or the end of the line, or any run of non-comma characters.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field, after the comma that precedes it: either a double-quoted value
+# ("" inside is an escaped quote) that ends at a comma or the end of the line,
+# or any run of non-comma characters. The line is matched with a comma put in
+# front, so every match is non-empty and a leading empty field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
 
 # Accepted timestamp text: date, a space or T, time, an optional fraction of
@@ -52,13 +54,15 @@ def _unquote(f: Column) -> Column:
 def split_fields(line: Column | str) -> Column:
     """Array of the comma-separated fields of a line, unquoted, with an empty
     field as NULL."""
-    raw = F.regexp_extract_all(_col(line), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.nullif(_unquote(f), F.lit("")))
 
 
-def unquote_field(field: Column | str) -> Column:
-    """One field with a surrounding pair of quotes removed."""
-    return _unquote(_col(field))
+def strip_quotes(field: Column | str) -> Column:
+    """Text with one pair of surrounding double quotes removed, if it has one."""
+    f = _col(field)
+    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    return F.when(quoted, F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(f)
 
 
 def parse_timestamp(text: Column | str) -> Column:

@@ -275,6 +275,9 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
 LINE_KEY_PREFIX, LINE_KEY_WIDTH = "L", 12
 
 
+FORMAT_KEY_SQL = "SELECT line_id, printf('L%012d', line_id) AS line_key FROM landing_lines"
+
+
 def format_key(spark: SparkSession, folder: str) -> DataFrame:
     lines = _landing(spark, folder)
     return lines.select(

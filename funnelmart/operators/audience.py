@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.hashing import weighted_group
 from funnelmart.functions.rates import ratio
+from funnelmart.operators.facts import FUNNEL_CTE_SQL
 
 # The spring test: half of the customers stay in control, the rest split evenly.
 SPRING_GROUPS: tuple[tuple[str, float], ...] = (
@@ -51,3 +52,12 @@ _GROUP_SQL = """CASE
 ASSIGN_WEIGHTED_SQL = f"""
 SELECT customer_id, {_GROUP_SQL} AS split_group FROM (SELECT DISTINCT customer_id FROM bank_customers)
 """
+
+SPLIT_GROUP_FUNNEL_SQL = f"""
+WITH {FUNNEL_CTE_SQL}
+SELECT split_group, count(*) AS customers, count(lead_date_id) AS leads,
+       count(account_opened_date_id) AS accounts_opened,
+       (count(*) FILTER (WHERE lead_date_id IS NOT NULL AND account_opened_date_id IS NOT NULL))::DOUBLE
+         / nullif(count(lead_date_id), 0) AS lead_to_account_rate
+FROM (SELECT *, {_GROUP_SQL} AS split_group FROM funnel) GROUP BY split_group
+"""

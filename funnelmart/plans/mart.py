@@ -68,3 +68,20 @@ def export_mart_csv(spark: SparkSession, tables: dict[str, DataFrame], export_di
         store.export_csv(df, target)
         out[name] = store.read_csv(spark, target, df.schema)
     return out
+
+
+def _mart_sizes_sql() -> str:
+    d, f = dimensions, facts
+    statements = {
+        "dim_customer": d.DIM_CUSTOMER_SQL, "dim_campaign": d.DIM_CAMPAIGN_SQL,
+        "dim_channel": d.DIM_CHANNEL_SQL, "dim_product": d.DIM_PRODUCT_SQL,
+        "dim_date": d.DIM_DATE_SQL, "fact_marketing_daily": f.FACT_MARKETING_DAILY_SQL,
+        "fact_funnel_customer": f.FACT_FUNNEL_CUSTOMER_SQL, "funnel_kpis_daily": f.FUNNEL_KPIS_DAILY_SQL,
+    }
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+        for name, sql in statements.items())
+
+
+# Reference SQL (DuckDB): row counts of the eight mart tables.
+MART_SIZES_SQL = _mart_sizes_sql()

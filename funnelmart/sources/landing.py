@@ -155,6 +155,92 @@ def normalize_timestamps(lines: DataFrame) -> DataFrame:
         & (F.col("line_no") > 1)
     )
     first = F.substring_index(text.strip_line_end("line"), ",", 1)
-    raw_ts = text.unquote_field(first)
+    raw_ts = text.strip_quotes(first)
     return events.select("line_id", raw_ts.alias("raw_ts")).select(
         "line_id", "raw_ts", text.parse_timestamp("raw_ts").alias("event_ts"))
+
+
+# --- reference SQL (DuckDB) over landing_lines, for the tests -------------
+
+_SQL_FIELDS = (r"""list_transform(regexp_extract_all(',' || {text}, ',("(?:[^"]|"")*"|[^,]*)', 1),"""
+               r""" lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')"""
+               r""" THEN replace(x[2:-2], '""', '"') ELSE x END, ''))""")
+_SQL_TS = r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?"
+
+
+def _sql_timestamp(v: str) -> str:
+    zone = f"regexp_extract({v}, '^{_SQL_TS}$', 4)"
+    return (f"CASE WHEN regexp_full_match({v}, '{_SQL_TS}') THEN try_strptime("
+            f"regexp_extract({v}, '^{_SQL_TS}$', 1) || ' ' || regexp_extract({v}, '^{_SQL_TS}$', 2) || "
+            f"CASE WHEN {zone} IN ('', 'Z') THEN '+00:00' ELSE {zone} END, '%Y-%m-%d %H:%M:%S%z') END")
+
+
+def _sql_value(f: T.StructField, v: str) -> str:
+    if isinstance(f.dataType, T.TimestampType):
+        return _sql_timestamp(v)
+    if isinstance(f.dataType, T.DateType):
+        return rf"CASE WHEN regexp_full_match({v}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_cast({v} AS DATE) END"
+    if isinstance(f.dataType, T.DecimalType):
+        return (rf"CASE WHEN regexp_full_match({v}, '[+-]?(?:\d+(?:\.\d*)?|\.\d+)') "
+                rf"THEN try_cast({v} AS DECIMAL(38,9)) END")
+    return v
+
+
+def parsed_landing_sql(kind: str) -> str:
+    """DuckDB statement of :func:`parse_landing` for data lines: typed columns and
+    an ``accepted`` flag."""
+    schema = RAW_SCHEMAS[kind]
+    raws = ", ".join(f"f[list_position(hdr, '{c.name}')] AS r_{c.name}" for c in schema.fields)
+    typed = ", ".join(f"{_sql_value(c, 'r_' + c.name)} AS {c.name}" for c in schema.fields)
+    checks = " AND ".join(
+        [f"list_position(hdr, '{c.name}') IS NOT NULL" for c in schema.fields]
+        + [f"r_{c.name} IS NOT NULL" for c in schema.fields if not c.nullable]
+        + [f"(r_{c.name} IS NULL OR {c.name} IS NOT NULL)" for c in schema.fields]
+    )
+    return f"""
+WITH l AS (
+  SELECT line_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS t
+  FROM landing_lines WHERE contains(file_name, '/{kind}/')),
+h AS (SELECT file_name, {_SQL_FIELDS.format(text="regexp_replace(t, '^\\x{FEFF}', '')")} AS hdr
+      FROM l WHERE line_no = 1),
+d AS (SELECT l.line_id, l.file_name, h.hdr, {_SQL_FIELDS.format(text="t")} AS f
+      FROM l LEFT JOIN h USING (file_name) WHERE l.line_no > 1 AND l.t <> ''),
+r AS (SELECT line_id, file_name, hdr, f, {raws} FROM d),
+p AS (SELECT *, {typed} FROM r)
+SELECT *, coalesce(hdr IS NOT NULL AND len(f) = len(hdr) AND {checks}, false) AS accepted FROM p"""
+
+
+def _load_sql(kind: str) -> str:
+    cols = ", ".join(RAW_SCHEMAS[kind].fieldNames())
+    return f"WITH parsed AS ({parsed_landing_sql(kind)})\nSELECT {cols} FROM parsed WHERE accepted"
+
+
+LOAD_CUSTOMERS_CSV_SQL = _load_sql("customers")
+LOAD_MARKETING_CSV_SQL = _load_sql("marketing_events")
+LOAD_PRODUCT_CSV_SQL = _load_sql("product_events")
+
+LOAD_REPORT_SQL = f"""
+WITH parsed AS (
+  SELECT file_name, accepted FROM ({parsed_landing_sql("customers")})
+  UNION ALL SELECT file_name, accepted FROM ({parsed_landing_sql("marketing_events")})
+  UNION ALL SELECT file_name, accepted FROM ({parsed_landing_sql("product_events")})),
+files AS (
+  SELECT DISTINCT file_name FROM landing_lines
+  WHERE contains(file_name, '/customers/') OR contains(file_name, '/marketing_events/')
+     OR contains(file_name, '/product_events/'))
+SELECT files.file_name, regexp_extract(files.file_name, '(?:^|/)landing/([^/]+)/', 1) AS kind,
+       count(parsed.file_name) AS data_lines,
+       count(*) FILTER (WHERE parsed.accepted) AS accepted,
+       count(*) FILTER (WHERE NOT parsed.accepted) AS rejected
+FROM files LEFT JOIN parsed USING (file_name) GROUP BY files.file_name
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+WITH t AS (
+  SELECT line_id, split_part(regexp_replace(line, '\\r$', ''), ',', 1) AS f FROM landing_lines
+  WHERE (contains(file_name, '/marketing_events/') OR contains(file_name, '/product_events/'))
+    AND line_no > 1),
+r AS (SELECT line_id, CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                           THEN f[2:-2] ELSE f END AS raw_ts FROM t)
+SELECT line_id, raw_ts, {_sql_timestamp("raw_ts")} AS event_ts FROM r
+"""

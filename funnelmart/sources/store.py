@@ -94,3 +94,17 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB): what a day store holds, for the tests.
+STORE_MARKETING_BY_DAY_SQL = """
+SELECT event_ts, customer_id, campaign_id, source, channel, device, event_type, cost,
+       CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM marketing_touches
+"""
+
+STORE_PRODUCT_BY_DAY_SQL = """
+SELECT event_ts, customer_id, product_family, event_type, amount,
+       CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM product_lifecycle
+"""
