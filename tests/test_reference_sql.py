@@ -1,0 +1,114 @@
+"""Every job with a reference statement gives the same multiset of rows as the
+statement run by DuckDB over the same tables, on the sf0.01 tables and on the
+small tables with nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import assert_same, data_dir
+
+from funnelmart import jobs
+from funnelmart.operators import audience, dimensions, facts, kpis, pricing, quality
+from funnelmart.plans import mart
+from funnelmart.sources import landing, store
+
+CASES = {
+    "dim_customer": (jobs.dim_customer, dimensions.DIM_CUSTOMER_SQL),
+    "dim_campaign": (jobs.dim_campaign, dimensions.DIM_CAMPAIGN_SQL),
+    "dim_channel": (jobs.dim_channel, dimensions.DIM_CHANNEL_SQL),
+    "dim_product": (jobs.dim_product, dimensions.DIM_PRODUCT_SQL),
+    "dim_date": (jobs.dim_date, dimensions.DIM_DATE_SQL),
+    "fact_marketing_daily": (jobs.fact_marketing_daily, facts.FACT_MARKETING_DAILY_SQL),
+    "first_lead": (jobs.first_lead, facts.FIRST_LEAD_SQL),
+    "first_touch": (jobs.first_touch, facts.FIRST_TOUCH_SQL),
+    "product_milestones": (jobs.product_milestones, facts.PRODUCT_MILESTONES_SQL),
+    "fact_funnel_customer": (jobs.fact_funnel_customer, facts.FACT_FUNNEL_CUSTOMER_SQL),
+    "funnel_kpis_daily": (jobs.funnel_kpis_daily, facts.FUNNEL_KPIS_DAILY_SQL),
+    "kpi_overview": (jobs.kpi_overview, kpis.KPI_OVERVIEW_SQL),
+    "lead_to_account_rate": (jobs.lead_to_account_rate, kpis.LEAD_TO_ACCOUNT_RATE_SQL),
+    "lead_to_account_rate_with_walk_ins": (jobs.lead_to_account_rate_with_walk_ins,
+                                           kpis.LEAD_TO_ACCOUNT_RATE_WITH_WALK_INS_SQL),
+    "account_to_card_rate": (jobs.account_to_card_rate, kpis.ACCOUNT_TO_CARD_RATE_SQL),
+    "loan_approval_rate": (jobs.loan_approval_rate, kpis.LOAN_APPROVAL_RATE_SQL),
+    "mortgage_approval_rate": (jobs.mortgage_approval_rate, kpis.MORTGAGE_APPROVAL_RATE_SQL),
+    "performance_by_campaign": (jobs.performance_by_campaign, kpis.PERFORMANCE_BY_CAMPAIGN_SQL),
+    "performance_by_channel": (jobs.performance_by_channel, kpis.PERFORMANCE_BY_CHANNEL_SQL),
+    "campaign_channel_performance": (jobs.campaign_channel_performance,
+                                     kpis.CAMPAIGN_CHANNEL_PERFORMANCE_SQL),
+    "filtered_overview": (jobs.filtered_overview, kpis.FILTERED_OVERVIEW_SQL),
+    "top_campaigns": (jobs.top_campaigns, kpis.TOP_CAMPAIGNS_SQL),
+    "best_channels": (jobs.best_channels, kpis.BEST_CHANNELS_SQL),
+    "kpis_by_segment": (jobs.kpis_by_segment, kpis.KPIS_BY_SEGMENT_SQL),
+    "kpis_by_age_band": (jobs.kpis_by_age_band, kpis.KPIS_BY_AGE_BAND_SQL),
+    "kpis_by_residency": (jobs.kpis_by_residency, kpis.KPIS_BY_RESIDENCY_SQL),
+    "kpis_by_residency_and_segment": (jobs.kpis_by_residency_and_segment,
+                                      kpis.KPIS_BY_RESIDENCY_AND_SEGMENT_SQL),
+    "kpis_by_source": (jobs.kpis_by_source, kpis.KPIS_BY_SOURCE_SQL),
+    "kpis_by_month": (jobs.kpis_by_month, kpis.KPIS_BY_MONTH_SQL),
+    "kpis_by_week": (jobs.kpis_by_week, kpis.KPIS_BY_WEEK_SQL),
+    "channel_conversion_by_segment": (jobs.channel_conversion_by_segment,
+                                      kpis.CHANNEL_CONVERSION_BY_SEGMENT_SQL),
+    "weekly_lead_cohorts": (jobs.weekly_lead_cohorts, kpis.WEEKLY_LEAD_COHORTS_SQL),
+    "campaign_spend_and_accounts": (jobs.campaign_spend_and_accounts,
+                                    kpis.CAMPAIGN_SPEND_AND_ACCOUNTS_SQL),
+    "daily_marketing_totals": (jobs.daily_marketing_totals, kpis.DAILY_MARKETING_TOTALS_SQL),
+    "approvals_without_application": (jobs.approvals_without_application,
+                                      quality.APPROVALS_WITHOUT_APPLICATION_SQL),
+    "cards_without_account": (jobs.cards_without_account, quality.CARDS_WITHOUT_ACCOUNT_SQL),
+    "rates_above_one": (jobs.rates_above_one, quality.RATES_ABOVE_ONE_SQL),
+    "stage_order_violations": (jobs.stage_order_violations, quality.STAGE_ORDER_VIOLATIONS_SQL),
+    "reconcile_with_raw": (jobs.reconcile_with_raw, quality.RECONCILE_WITH_RAW_SQL),
+    "required_field_check": (jobs.required_field_check, quality.REQUIRED_FIELD_CHECK_SQL),
+    "quality_summary": (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
+    "campaigns_with_many_sources": (jobs.campaigns_with_many_sources,
+                                    quality.CAMPAIGNS_WITH_MANY_SOURCES_SQL),
+    "events_without_customer": (jobs.events_without_customer, quality.EVENTS_WITHOUT_CUSTOMER_SQL),
+    "repeated_customer_records": (jobs.repeated_customer_records,
+                                  quality.REPEATED_CUSTOMER_RECORDS_SQL),
+    "apply_rate_card": (jobs.apply_rate_card, pricing.APPLY_RATE_CARD_SQL),
+    "repriced_marketing_daily": (jobs.repriced_marketing_daily, pricing.REPRICED_MARKETING_DAILY_SQL),
+    "assign_weighted": (jobs.assign_weighted, audience.ASSIGN_WEIGHTED_SQL),
+    "split_group_funnel": (jobs.split_group_funnel, audience.SPLIT_GROUP_FUNNEL_SQL),
+    "format_key": (jobs.format_key, jobs.FORMAT_KEY_SQL),
+    "normalize_timestamps": (jobs.normalize_timestamps, landing.NORMALIZE_TIMESTAMPS_SQL),
+    "load_report": (jobs.load_report, landing.LOAD_REPORT_SQL),
+    "load_customers_csv": (jobs.load_customers_csv, landing.LOAD_CUSTOMERS_CSV_SQL),
+    "load_marketing_csv": (jobs.load_marketing_csv, landing.LOAD_MARKETING_CSV_SQL),
+    "load_product_csv": (jobs.load_product_csv, landing.LOAD_PRODUCT_CSV_SQL),
+    "store_marketing_by_day": (jobs.store_marketing_by_day, store.STORE_MARKETING_BY_DAY_SQL),
+    "store_product_by_day": (jobs.store_product_by_day, store.STORE_PRODUCT_BY_DAY_SQL),
+    "build_mart": (jobs.build_mart, mart.MART_SIZES_SQL),
+    "export_mart_csv": (jobs.export_mart_csv, mart.MART_SIZES_SQL),
+}
+
+# Jobs that write tables run once, on sf0.01; the read-only ones also run on
+# the tables with nulls and repeats.
+WRITES = {"load_customers_csv", "load_marketing_csv", "load_product_csv", "store_marketing_by_day",
+          "store_product_by_day", "build_mart", "export_mart_csv"}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sf001(spark, duck_sf001, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, data_dir("sf0.01")), duck_sf001, sql)
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - WRITES))
+def test_matches_reference_odd(spark, duck_odd, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+@pytest.mark.parametrize("name", ["approx_reach_by_campaign", "approx_daily_reach"])
+def test_reach_within_five_percent(spark, duck_sf001, name):
+    exact = {
+        "approx_reach_by_campaign": """SELECT campaign_id, count(DISTINCT customer_id) FROM marketing_touches
+                                       WHERE event_type = 'impression' GROUP BY 1""",
+        "approx_daily_reach": """SELECT strftime(CAST(event_ts AT TIME ZONE 'UTC' AS DATE), '%Y%m%d'),
+                                 count(DISTINCT customer_id) FROM marketing_touches GROUP BY 1""",
+    }[name]
+    truth = dict(duck_sf001.execute(exact).fetchall())
+    got = {r[0]: r[1] for r in getattr(jobs, name)(spark, data_dir("sf0.01")).collect()}
+    assert set(got) == set(truth)
+    for key, n in truth.items():
+        assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
