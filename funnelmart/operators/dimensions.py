@@ -22,8 +22,14 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 def dim_campaign(marketing: DataFrame) -> DataFrame:
     """One row per campaign with the smallest source (code-point order) seen for
-    it, so the choice is deterministic if a campaign names several sources."""
-    return marketing.groupBy("campaign_id").agg(F.min("source").alias("source"))
+    it, so the choice is deterministic if a campaign names several sources.
+
+    Distinct (campaign, source) pairs come first: that is a hash aggregation
+    with a map-side step, and the text minimum then runs over a handful of
+    pairs instead of every event. Any input with ``campaign_id`` and ``source``
+    works, such as :func:`funnelmart.operators.facts.marketing_summary`."""
+    pairs = marketing.select("campaign_id", "source").distinct()
+    return pairs.groupBy("campaign_id").agg(F.min("source").alias("source"))
 
 
 def dim_channel(marketing: DataFrame) -> DataFrame:
@@ -53,7 +59,19 @@ def observed_dates(customers: DataFrame, marketing: DataFrame, products: DataFra
 
 def dim_date(customers: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Every observed day with its key, month, year and Sunday week; gaps stay."""
-    days = observed_dates(customers, marketing, products)
+    return date_rows(observed_dates(customers, marketing, products))
+
+
+def dim_date_from_days(*days: DataFrame) -> DataFrame:
+    """:func:`dim_date` from frames that each have one ``date`` column of observed days."""
+    out = days[0]
+    for d in days[1:]:
+        out = out.unionByName(d)
+    return date_rows(out.distinct().where(F.col("date").isNotNull()))
+
+
+def date_rows(days: DataFrame) -> DataFrame:
+    """Key, date, month, year and Sunday week of each distinct day."""
     parts = date_parts("date")
     return days.select(
         date_key("date").alias("date_id"),

@@ -49,22 +49,55 @@ def marketing_daily_base(marketing: DataFrame) -> DataFrame:
     )
 
 
-def fact_marketing_daily(marketing: DataFrame) -> DataFrame:
-    """Impressions, clicks, lead events and cost per event day, campaign and channel.
+def marketing_summary(marketing: DataFrame) -> DataFrame:
+    """Volumes and cost per (UTC day, campaign, source, channel): one scan of the
+    events that the daily fact and the campaign, channel and date dimensions can
+    all be derived from. Its size follows days x campaigns x channels, not the
+    event count."""
+    et = F.col("event_type")
+    return (
+        marketing.groupBy(utc_date("event_ts").alias("event_date"), "campaign_id", "source", "channel")
+        .agg(
+            F.count_if(et == IMPRESSION).alias("impressions"),
+            F.count_if(et == CLICK).alias("clicks"),
+            F.count_if(et == LEAD).alias("leads"),
+            F.sum("cost").alias("cost"),
+        )
+    )
 
-    Only the exact spellings count as a type; every row adds its cost, NULL as 0."""
-    base = marketing_daily_base(marketing)
+
+def fact_marketing_daily_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`fact_marketing_daily` computed from :func:`marketing_summary` rows."""
+    base = summary.groupBy("event_date", "campaign_id", "channel").agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "leads", "cost")])
+    return _daily_keys(base)
+
+
+def product_summary(products: DataFrame) -> DataFrame:
+    """Distinct (UTC day, product family) of the product events: the product and
+    date dimensions' share of one scan."""
+    return products.select(utc_date("event_ts").alias("event_date"), "product_family").distinct()
+
+
+def _daily_keys(base: DataFrame) -> DataFrame:
     return base.select(
         date_key("event_date").alias("date_id"),
         "campaign_id",
         channel_key("channel").alias("channel_id"),
-        "impressions",
-        "clicks",
-        "leads",
+        F.col("impressions").cast("bigint").alias("impressions"),
+        F.col("clicks").cast("bigint").alias("clicks"),
+        F.col("leads").cast("bigint").alias("leads"),
         F.coalesce("cost", _zero_money()).alias("cost"),
     )
 
 
+def fact_marketing_daily(marketing: DataFrame) -> DataFrame:
+    """Impressions, clicks, lead events and cost per event day, campaign and channel.
+
+    Only the exact spellings count as a type; every row adds its cost, NULL as 0."""
+    return _daily_keys(marketing_daily_base(marketing))
+
+
 def lead_rows(marketing: DataFrame) -> DataFrame:
     """Marketing rows whose type is exactly ``lead`` (pushed into the scan)."""
     return marketing.where(F.col("event_type") == LEAD)

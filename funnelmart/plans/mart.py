@@ -9,7 +9,10 @@ build therefore never re-runs the per-customer aggregation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelmart.operators import dimensions, facts, quality
 from funnelmart.sources import store
@@ -21,6 +24,20 @@ MART_TABLES = (
 )
 
 
+# Independent tables are written by concurrent jobs: the small dimensions then
+# share the cluster with the large facts instead of waiting behind them.
+WRITE_THREADS = 4
+
+
+def _write_all(outputs: dict[str, DataFrame], writer=store.replace_table) -> None:
+    """Write each DataFrame to its path with a few concurrent Spark jobs; the
+    first failure is raised after all writes have finished."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(writer, df, target) for target, df in outputs.items()]
+    for f in futures:
+        f.result()
+
+
 def mart_table_path(mart_dir: str, name: str) -> str:
     return f"{mart_dir.rstrip('/')}/{name}"
 
@@ -38,17 +55,26 @@ def build_mart(spark: SparkSession, raw: RawTables, mart_dir: str,
     def path(name: str) -> str:
         return mart_table_path(mart_dir, name)
 
+    # One scan of the marketing events and one small scan of the product events
+    # feed every table except the per-customer funnel; the summaries are written
+    # once so the five tables built from them do not scan the events again.
+    store.replace_table(facts.marketing_summary(raw.marketing), path("_staging/marketing_summary"))
+    store.replace_table(facts.product_summary(raw.products), path("_staging/product_summary"))
+    marketing = store.read_parquet(spark, path("_staging/marketing_summary"))
+    products = store.read_parquet(spark, path("_staging/product_summary"))
     independent = {
         "dim_customer": dimensions.dim_customer(raw.customers),
-        "dim_campaign": dimensions.dim_campaign(raw.marketing),
-        "dim_channel": dimensions.dim_channel(raw.marketing),
-        "dim_product": dimensions.dim_product(raw.products),
-        "dim_date": dimensions.dim_date(raw.customers, raw.marketing, raw.products),
-        "fact_marketing_daily": facts.fact_marketing_daily(raw.marketing),
+        "dim_campaign": dimensions.dim_campaign(marketing),
+        "dim_channel": dimensions.dim_channel(marketing),
+        "dim_product": dimensions.dim_product(products),
+        "dim_date": dimensions.dim_date_from_days(
+            marketing.select(F.col("event_date").alias("date")),
+            products.select(F.col("event_date").alias("date")),
+            raw.customers.select(F.col("created_date").alias("date"))),
+        "fact_marketing_daily": facts.fact_marketing_daily_from_summary(marketing),
         "fact_funnel_customer": facts.fact_funnel_customer(raw.customers, raw.marketing, raw.products),
     }
-    for name, df in independent.items():
-        store.replace_table(df, path(name))
+    _write_all({path(name): df for name, df in independent.items()})
     funnel = store.read_parquet(spark, path("fact_funnel_customer"))
     store.replace_table(facts.kpis_from_funnel(funnel), path("funnel_kpis_daily"))
     return {name: store.read_parquet(spark, path(name)) for name in MART_TABLES}
@@ -62,12 +88,9 @@ def mart_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 def export_mart_csv(spark: SparkSession, tables: dict[str, DataFrame], export_dir: str) -> dict[str, DataFrame]:
     """Export each mart table as CSV with a header, one folder per table, and
     return the exports read back with each table's schema."""
-    out = {}
-    for name, df in tables.items():
-        target = f"{export_dir.rstrip('/')}/{name}"
-        store.export_csv(df, target)
-        out[name] = store.read_csv(spark, target, df.schema)
-    return out
+    targets = {name: f"{export_dir.rstrip('/')}/{name}" for name in tables}
+    _write_all({targets[name]: df for name, df in tables.items()}, writer=store.export_csv)
+    return {name: store.read_csv(spark, targets[name], df.schema) for name, df in tables.items()}
 
 
 def _mart_sizes_sql() -> str:
