@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,6 +146,32 @@ def load_report(lines: DataFrame) -> DataFrame:
                          "data_lines", "accepted", "rejected")
 
 
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """One row per text line of whole files (``path``, ``text``), numbered from 1,
+    with ``file_name`` the path from its ``landing/`` folder on (the whole path
+    when there is none). Files carry no line ids, so ``line_id`` is NULL."""
+    name = F.regexp_extract("path", rf"^.*/({LANDING_ROOT}/[^/]+/.*)$", 1)
+    file_name = F.when(name == "", F.col("path")).otherwise(name)
+    exploded = files.select(file_name.alias("file_name"),
+                            F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    return exploded.select(F.lit(None).cast("bigint").alias("line_id"), "file_name",
+                           (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the CSV files under ``path`` (any depth). Each file is read whole
+    (exports are a few hundred lines), so line numbers are exact."""
+    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+    return lines_of_files(files)
+
+
+def read_raw_csv(spark: SparkSession, path: str, kind: str) -> LoadResult:
+    """Load the kind's CSV files under ``path`` into its raw schema: the same
+    header-driven parsing, acceptance rules and quarantine as landing lines."""
+    return split_load(parse_landing(read_csv_files(spark, path), kind), kind)
+
+
 def normalize_timestamps(lines: DataFrame) -> DataFrame:
     """Leading timestamp of every data line of marketing and product files,
     as written (``raw_ts``) and as a UTC instant cut to whole seconds

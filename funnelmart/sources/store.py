@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelmart.functions.dates import utc_date
+from funnelmart.schemas import RAW_SCHEMAS
 
 EVENT_DATE = "event_date"
 
@@ -108,3 +109,19 @@ SELECT event_ts, customer_id, product_family, event_type, amount,
        CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM product_lifecycle
 """
+
+
+def create_raw_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Declare the three typed raw tables under ``root``, replacing any that
+    exist with empty ones: event tables partitioned by UTC day, customers as one
+    table. Returns the path of each table by kind."""
+    paths = {}
+    for kind, schema in RAW_SCHEMAS.items():
+        path = f"{root.rstrip('/')}/{kind}"
+        empty = spark.createDataFrame([], schema)
+        if "event_ts" in schema.fieldNames():
+            with_event_date(empty).write.mode("overwrite").partitionBy(EVENT_DATE).parquet(path)
+        else:
+            empty.write.mode("overwrite").parquet(path)
+        paths[kind] = path
+    return paths

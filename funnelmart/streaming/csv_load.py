@@ -25,18 +25,6 @@ from funnelmart.streaming.rollups import AVAILABLE_NOW
 LOAD_BATCH = "load_batch"
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """One row per text line of whole files (``path``, ``text``), numbered from 1,
-    with ``file_name`` the path from its ``landing/`` folder on. Landing files
-    carry no line ids, so ``line_id`` is NULL."""
-    name = F.regexp_extract("path", r"^.*/(landing/[^/]+/.*)$", 1)
-    file_name = F.when(name == "", F.col("path")).otherwise(name)
-    exploded = files.select(file_name.alias("file_name"),
-                            F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return exploded.select(F.lit(None).cast("bigint").alias("line_id"), "file_name",
-                           (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 def _partitions(kind: str) -> list[str]:
     """Event kinds are stored by UTC day, then load batch; customers by load batch."""
     return [store.EVENT_DATE, LOAD_BATCH] if kind in CLUSTER_BY else [LOAD_BATCH]
@@ -55,7 +43,7 @@ def quarantine_schema() -> T.StructType:
 def load_batch(files: DataFrame, batch_id: int, kind: str, table_path: str, quarantine_path: str,
                cluster_by: tuple[str, ...]) -> None:
     """Parse one micro-batch of files and append accepted rows and quarantine."""
-    parsed = landing.parse_landing(lines_of_files(files), kind).where(F.col("role") == landing.DATA)
+    parsed = landing.parse_landing(landing.lines_of_files(files), kind).where(F.col("role") == landing.DATA)
     parsed = upsert.stage_batch(parsed, f"{table_path.rstrip('/')}/_parsed", batch_id)
     result = landing.split_load(parsed, kind)
     accepted = result.accepted

@@ -130,3 +130,25 @@ def test_build_mart_and_csv_export_round_trip(spark, tmp_dir):
         assert fh.readline().strip() == "date_id,date,month,year,week"
     again = mart.build_mart(spark, raw, f"{tmp_dir}/mart")
     assert {r.table_name: r.row_count for r in mart.mart_sizes(again).collect()} == sizes
+
+
+def test_read_raw_csv_files_match_line_loading(spark, tmp_dir):
+    for name, lines in ((FILE_A, LINES_A), (FILE_B, LINES_B)):
+        path = os.path.join(tmp_dir, "drop", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
+    from_files = landing.read_raw_csv(spark, f"{tmp_dir}/drop", "marketing_events")
+    from_lines = landing.split_load(landing.parse_landing(landing_lines(spark), "marketing_events"),
+                                    "marketing_events")
+    assert sorted(map(tuple, from_files.accepted.collect())) == sorted(map(tuple, from_lines.accepted.collect()))
+    assert sorted((r.file_name, r.line_no, r.reason) for r in from_files.quarantine.collect()) == sorted(
+        (r.file_name, r.line_no, r.reason) for r in from_lines.quarantine.collect())
+
+
+def test_create_raw_tables_gives_empty_typed_tables(spark, tmp_dir):
+    paths = store.create_raw_tables(spark, f"{tmp_dir}/raw")
+    for kind, path in paths.items():
+        df = loads.read_raw(spark, kind, path)
+        assert df.count() == 0
+        assert df.schema.fieldNames() == schemas.RAW_SCHEMAS[kind].fieldNames()
