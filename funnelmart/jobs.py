@@ -189,6 +189,18 @@ def campaign_spend_and_accounts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def campaign_cost_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return kpis.campaign_cost_per_account(
+        facts.fact_marketing_daily(raw.marketing),
+        facts.funnel_kpis_daily(raw.customers, raw.marketing, raw.products),
+    )
+
+
+def lead_to_account_days(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.lead_to_account_days(_funnel(spark, folder))
+
+
 def daily_marketing_totals(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.daily_marketing_totals(facts.fact_marketing_daily(_raw(spark, folder).marketing))
 

@@ -82,7 +82,7 @@ def date_rows(days: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests as an
+# Equivalent SQL (DuckDB) over the raw tables, used by the tests as an
 # independent statement of each dimension.
 DIM_CUSTOMER_SQL = """
 SELECT customer_id, age_band, residency, segment, created_date FROM bank_customers

@@ -232,7 +232,7 @@ def funnel_kpis_daily(customers: DataFrame, marketing: DataFrame, products: Data
     return kpis_from_base(funnel_base(people, marketing, products))
 
 
-# Reference SQL (DuckDB) over the raw tables. The attribution is written with
+# Equivalent SQL (DuckDB) over the raw tables. The attribution is written with
 # row_number rather than an aggregate, so the two forms check each other.
 FACT_MARKETING_DAILY_SQL = """
 SELECT strftime(CAST(event_ts AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS date_id,

@@ -291,7 +291,43 @@ def campaign_spend_and_accounts(marketing_daily: DataFrame, kpis: DataFrame) ->
 
 
 
-# --- reference SQL (DuckDB) over the raw tables, for the tests -------------
+
+def campaign_cost_per_account(marketing_daily: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Recorded marketing cost per lead won and per account opened, by campaign.
+    Both sides are reduced to one row per campaign before they meet; a ratio is
+    NULL when the campaign won no lead or account."""
+    both = campaign_spend_and_accounts(marketing_daily, kpis)
+    return both.select(
+        "campaign_id", "cost", "leads", "accounts_opened",
+        ratio("cost", "leads").alias("cost_per_lead"),
+        ratio("cost", "accounts_opened").alias("cost_per_account"),
+    )
+
+
+# Rank accuracy of the conversion-delay percentiles: the sketch keeps about this
+# many summary points per group, so memory per group is bounded whatever its size.
+PERCENTILE_ACCURACY = 10000
+
+
+def lead_to_account_days(funnel: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """How fast leads convert: for customer records whose account opened on or
+    after the day of their first lead, the number of such records and the
+    median and 90th percentile of whole days from lead day to account day, per
+    first-lead campaign and channel."""
+    lead_day = utc_date("lead_ts")
+    account_day = utc_date("account_opened_ts")
+    days = funnel.where(account_day >= lead_day).select(
+        "first_campaign_id", "first_channel_id",
+        F.datediff(account_day, lead_day).alias("days"))
+    return days.groupBy(
+        F.col("first_campaign_id").alias("campaign_id"), F.col("first_channel_id").alias("channel_id")
+    ).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.percentile_approx("days", 0.5, accuracy).cast("bigint").alias("median_days"),
+        F.percentile_approx("days", 0.9, accuracy).cast("bigint").alias("p90_days"),
+    )
+
+# --- equivalent SQL (DuckDB) over the raw tables, for the tests -------------
 
 def _kpi_sql(select: str) -> str:
     return f"WITH {FUNNEL_KPIS_CTE_SQL}\n{select}"
@@ -434,3 +470,10 @@ SELECT coalesce(spend.campaign_id, won.campaign_id) AS campaign_id,
        CAST(coalesce(won.leads, 0) AS BIGINT) AS leads,
        CAST(coalesce(won.accounts_opened, 0) AS BIGINT) AS accounts_opened
 FROM spend FULL OUTER JOIN won ON spend.campaign_id = won.campaign_id"""
+
+CAMPAIGN_COST_PER_ACCOUNT_SQL = f"""
+WITH both_sides AS ({CAMPAIGN_SPEND_AND_ACCOUNTS_SQL})
+SELECT campaign_id, cost, leads, accounts_opened,
+       cost::DOUBLE / nullif(leads, 0) AS cost_per_lead,
+       cost::DOUBLE / nullif(accounts_opened, 0) AS cost_per_account
+FROM both_sides"""

@@ -251,7 +251,7 @@ def quality_summary(raw: RawTables) -> DataFrame:
     return out.select("check_name", "violations", (F.col("violations") == 0).alias("passed"))
 
 
-# --- reference SQL (DuckDB) over the raw tables, for the tests -------------
+# --- equivalent SQL (DuckDB) over the raw tables, for the tests -------------
 
 APPROVALS_WITHOUT_APPLICATION_SQL = f"""
 WITH {facts.FUNNEL_CTE_SQL}

@@ -106,5 +106,5 @@ def _mart_sizes_sql() -> str:
         for name, sql in statements.items())
 
 
-# Reference SQL (DuckDB): row counts of the eight mart tables.
+# Equivalent SQL (DuckDB): row counts of the eight mart tables.
 MART_SIZES_SQL = _mart_sizes_sql()

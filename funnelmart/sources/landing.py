@@ -186,7 +186,7 @@ def normalize_timestamps(lines: DataFrame) -> DataFrame:
         "line_id", "raw_ts", text.parse_timestamp("raw_ts").alias("event_ts"))
 
 
-# --- reference SQL (DuckDB) over landing_lines, for the tests -------------
+# --- equivalent SQL (DuckDB) over landing_lines, for the tests -------------
 
 _SQL_FIELDS = (r"""list_transform(regexp_extract_all(',' || {text}, ',("(?:[^"]|"")*"|[^,]*)', 1),"""
                r""" lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')"""

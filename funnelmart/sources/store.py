@@ -97,7 +97,7 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB): what a day store holds, for the tests.
+# Equivalent SQL (DuckDB): what a day store holds, for the tests.
 STORE_MARKETING_BY_DAY_SQL = """
 SELECT event_ts, customer_id, campaign_id, source, channel, device, event_type, cost,
        CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date

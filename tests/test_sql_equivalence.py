@@ -1,4 +1,4 @@
-"""Every job with a reference statement gives the same multiset of rows as the
+"""Every job with an equivalent SQL statement gives the same multiset of rows as the
 statement run by DuckDB over the same tables, on the sf0.01 tables and on the
 small tables with nulls, repeated rows and repeated keys."""
 
@@ -52,6 +52,7 @@ CASES = {
     "campaign_spend_and_accounts": (jobs.campaign_spend_and_accounts,
                                     kpis.CAMPAIGN_SPEND_AND_ACCOUNTS_SQL),
     "daily_marketing_totals": (jobs.daily_marketing_totals, kpis.DAILY_MARKETING_TOTALS_SQL),
+    "campaign_cost_per_account": (jobs.campaign_cost_per_account, kpis.CAMPAIGN_COST_PER_ACCOUNT_SQL),
     "approvals_without_application": (jobs.approvals_without_application,
                                       quality.APPROVALS_WITHOUT_APPLICATION_SQL),
     "cards_without_account": (jobs.cards_without_account, quality.CARDS_WITHOUT_ACCOUNT_SQL),
@@ -88,13 +89,13 @@ WRITES = {"load_customers_csv", "load_marketing_csv", "load_product_csv", "store
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sf001(spark, duck_sf001, name):
+def test_matches_sql_sf001(spark, duck_sf001, name):
     job, sql = CASES[name]
     assert_same(job(spark, data_dir("sf0.01")), duck_sf001, sql)
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - WRITES))
-def test_matches_reference_odd(spark, duck_odd, name):
+def test_matches_sql_odd(spark, duck_odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, data_dir("odd")), duck_odd, sql)
 
@@ -112,3 +113,28 @@ def test_reach_within_five_percent(spark, duck_sf001, name):
     assert set(got) == set(truth)
     for key, n in truth.items():
         assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
+
+
+def _nearest_rank(values: list[int], q: float) -> int:
+    """Smallest value v with at least a share q of the values <= v."""
+    ordered = sorted(values)
+    for v in ordered:
+        if sum(x <= v for x in ordered) >= q * len(ordered):
+            return v
+    return ordered[-1]
+
+
+def test_lead_to_account_days_against_brute_force(spark, duck_sf001):
+    from funnelmart.operators.facts import FUNNEL_CTE_SQL
+    pairs = duck_sf001.execute(f"""WITH {FUNNEL_CTE_SQL}
+        SELECT first_campaign_id, first_channel_id,
+               date_diff('day', strptime(lead_date_id, '%Y%m%d'), strptime(account_opened_date_id, '%Y%m%d'))
+        FROM funnel WHERE account_opened_date_id >= lead_date_id""").fetchall()
+    groups: dict = {}
+    for campaign, channel, days in pairs:
+        groups.setdefault((campaign, channel), []).append(days)
+    got = {(r.campaign_id, r.channel_id): (r.customers, r.median_days, r.p90_days)
+           for r in jobs.lead_to_account_days(spark, data_dir("sf0.01")).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        assert got[key] == (len(values), _nearest_rank(values, 0.5), _nearest_rank(values, 0.9)), key
