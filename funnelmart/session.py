@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the engine relies on: adaptive execution to coalesce small shuffle
-# partitions, split skewed join partitions and turn joins into broadcasts only
-# once the runtime size of a side is known.
+# partitions, split skewed join and rebalance partitions and turn joins into
+# broadcasts only once the runtime size of a side is known; RocksDB for
+# streaming state, which holds one row per customer for attribution and
+# milestones and so must live off the JVM heap on large data.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
