@@ -15,6 +15,7 @@ from funnelmart import schemas
 from funnelmart.functions.dates import utc_date
 from funnelmart.operators import dimensions, facts
 from funnelmart.schemas import CLICK, IMPRESSION, LEAD, MONEY, STAGES
+from funnelmart.session import new_work_dir
 from funnelmart.sources.tables import CUSTOMERS, MARKETING, PRODUCTS, RawTables
 
 # (earlier, later) stage pairs whose dates must not run backwards.
@@ -110,7 +111,7 @@ def _unpivot(df: DataFrame, names: list[str]) -> DataFrame:
     return casted.unpivot([], names, "metric", "value")
 
 
-def reconcile_with_raw(raw: RawTables) -> DataFrame:
+def reconcile_with_raw(raw: RawTables, kpis: DataFrame | None = None) -> DataFrame:
     """Twelve metrics counted in the raw tables and in the mart, side by side.
 
     Raw stage metrics count distinct customers with a lead or stage row,
@@ -146,7 +147,8 @@ def reconcile_with_raw(raw: RawTables) -> DataFrame:
         F.coalesce(F.sum("cost"), F.lit(0).cast(MONEY)).alias("cost"),
     )
     mart_customers = dimensions.dim_customer(raw.customers).agg(F.count(F.lit(1)).alias("customer_rows"))
-    kpis = facts.funnel_kpis_daily(raw.customers, raw.marketing, raw.products)
+    if kpis is None:
+        kpis = facts.funnel_kpis_daily(raw.customers, raw.marketing, raw.products)
     volume_names = ["leads"] + stage_names
     mart_funnel = kpis.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in volume_names])
     mart_values = (
@@ -230,8 +232,16 @@ def repeated_customer_records(customers: DataFrame) -> DataFrame:
 
 def quality_summary(raw: RawTables) -> DataFrame:
     """One row per funnel check: its number of violations and whether it passed."""
-    funnel = facts.funnel_base(raw.customers, raw.marketing, raw.products)
-    kpis = facts.funnel_kpis_daily(raw.customers, raw.marketing, raw.products)
+    # The per-customer funnel is built once and written to a fresh folder under
+    # the session's shared checkpoint folder: every check reads it instead of
+    # aggregating the event tables again (each check prunes different columns,
+    # so Spark would not share the shuffles on its own), and a lost executor
+    # does not send the checks back to the raw events.
+    spark = raw.customers.sparkSession
+    path = f"{new_work_dir(spark, 'quality')}/funnel"
+    facts.funnel_base(raw.customers, raw.marketing, raw.products).write.parquet(path)
+    funnel = spark.read.parquet(path)
+    kpis = facts.kpis_from_base(funnel)
 
     def count_rows(df: DataFrame, name: str, condition: Column | None = None) -> DataFrame:
         rows = df if condition is None else df.where(condition)
@@ -243,7 +253,7 @@ def quality_summary(raw: RawTables) -> DataFrame:
         count_rows(cards_without_account(funnel), "cards_without_account"),
         count_rows(rates_above_one(kpis), "rates_above_one"),
         count_rows(stage_order_violations(funnel), "stage_order_violations"),
-        count_rows(reconcile_with_raw(raw), "reconcile_with_raw", ~F.col("matches")),
+        count_rows(reconcile_with_raw(raw, kpis), "reconcile_with_raw", ~F.col("matches")),
     ]
     out = parts[0]
     for p in parts[1:]:
