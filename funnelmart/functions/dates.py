@@ -33,11 +33,6 @@ def ts_date_key(ts: Column | str) -> Column:
     return date_key(utc_date(ts))
 
 
-def key_to_date(key: Column | str) -> Column:
-    """Inverse of :func:`date_key`."""
-    return F.to_date(_col(key), "yyyyMMdd")
-
-
 def sunday_week(d: Column | str) -> Column:
     """Week of the year counted in Sundays: the number of Sundays from 1 January
     up to and including the date, 0-53. Days before the year's first Sunday are

@@ -21,9 +21,6 @@ from funnelmart.operators.facts import FACT_MARKETING_DAILY_SQL, FUNNEL_CTE_SQL,
 from funnelmart.schemas import MONEY, STAGES, STAGE_VOLUMES
 
 VOLUMES: tuple[str, ...] = ("leads",) + STAGE_VOLUMES
-RATES: tuple[str, ...] = (
-    "lead_to_account_rate", "account_to_card_rate", "loan_approval_rate", "mortgage_approval_rate",
-)
 
 
 def _sum0(c: str) -> Column:
