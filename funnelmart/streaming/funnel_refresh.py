@@ -2,34 +2,38 @@
 events stream in.
 
 The roll-up counts customer records per first-lead cohort (day, campaign,
-channel). A late lead can move a customer to another cohort, and a late product
-event can add a stage, so each micro-batch must take the customer out of its old
-cohort and put it into the new one. Storage, all Parquet under one root:
-
-* ``records``: customer id and number of customer records (the customer table
-  is given whole and read once);
-* ``state``: one row per customer record holder with cohort keys and stage
-  days, partitioned by a hash bucket of the customer id;
-* ``partials``: cohort counts per bucket, partitioned by bucket;
-* ``kpis``: cohort counts summed over buckets, partitioned by lead month, with
-  a hidden ``customers`` count (0 marks a month that lost all its cohorts).
-
-A micro-batch changes the per-customer running aggregate (Spark's state store,
-no watermark) for some customers. Only their buckets are merged and
-re-aggregated into partials, and only the lead months whose cohorts appear in
-those buckets, before or after, are re-summed. Those months are logged per
-batch before anything is rewritten, so a batch replayed after a failure still
-re-sums a month that the first attempt emptied.
+channel). A late lead can move a customer to another cohort and a late product
+event can add a stage, so a micro-batch must take each changed customer out of
+its old cohort and put it into the new one, and touch nothing else.
+
+How it works:
+
+* One stateful operator per customer (``applyInPandasWithState``) keeps the
+  customer's number of records, first lead and first stage instants. The
+  customer table reaches it once, as a stream of (customer, records) rows, so
+  the state also knows who has no record (count 0, never counted). For every
+  customer a micro-batch changes, the operator emits the old and the new value;
+  customers the batch does not touch cost nothing.
+* Each micro-batch turns those pairs into per-cohort deltas (the new
+  contribution minus the old one, weighted by the number of records) and
+  writes them to ``deltas/batch=N``. A replayed batch rewrites the same file.
+* The roll-up table is partitioned by lead month and is small (one row per
+  cohort). Only months with a delta are rewritten, each as old rows plus
+  deltas; every month records the last batch it includes, so a replayed batch
+  never adds its deltas twice, even if it stopped half way through the
+  months.
+
+Work per micro-batch is proportional to the customers it changes, not to the
+number of customers. No watermark is used: a row counts however late it is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from funnelmart.functions.dates import date_key, utc_date
 from funnelmart.functions.keys import channel_key
@@ -40,194 +44,220 @@ from funnelmart.streaming.rollups import AVAILABLE_NOW
 
 COHORT = ("date_id", "campaign_id", "channel_id")
 VOLUMES = ("leads",) + tuple(s.volume for s in STAGES)
-LEAD_TYPE = T.StructType([
-    T.StructField("event_ts", T.TimestampType()),
-    T.StructField("campaign_id", T.StringType()),
-    T.StructField("channel", T.StringType()),
-])
+STAGE_US = tuple(f"{s.name}_us" for s in STAGES)
+MONTH = "lead_month"
+THROUGH = "through_batch"
 
+# Per-customer values, shared by the operator's input, state and output.
+VALUE_FIELDS = (
+    [T.StructField("n_records", T.LongType()), T.StructField("lead_us", T.LongType()),
+     T.StructField("lead_campaign", T.StringType()), T.StructField("lead_channel", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in STAGE_US]
+)
+VALUE_NAMES = [f.name for f in VALUE_FIELDS]
+STATE_SCHEMA = T.StructType(VALUE_FIELDS)
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.StringType())]
+    + [T.StructField(f"old_{f.name}", f.dataType) for f in VALUE_FIELDS]
+    + [T.StructField(f"new_{f.name}", f.dataType) for f in VALUE_FIELDS]
+)
+LONG_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields if f.dataType == T.LongType()]
 RECORDS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("n_records", T.LongType()),
-    T.StructField(upsert.BUCKET, T.IntegerType()),
+    T.StructField("customer_id", T.StringType()), T.StructField("n_records", T.LongType()),
 ])
-STATE_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.StringType()), T.StructField("n_records", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in COHORT]
-    + [T.StructField(s.date_column, T.StringType()) for s in STAGES]
-    + [T.StructField(upsert.BUCKET, T.IntegerType())]
-)
-PARTIALS_SCHEMA = T.StructType(
+DELTA_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in COHORT]
     + [T.StructField("customers", T.LongType())]
     + [T.StructField(v, T.LongType()) for v in VOLUMES]
-    + [T.StructField(upsert.BUCKET, T.IntegerType())]
 )
-MONTH = "lead_month"
-KPIS_SCHEMA = T.StructType([f for f in PARTIALS_SCHEMA.fields if f.name != upsert.BUCKET]
-                           + [T.StructField(MONTH, T.StringType())])
-TOUCHED_SCHEMA = T.StructType([T.StructField(MONTH, T.StringType())])
+KPIS_SCHEMA = T.StructType([*DELTA_SCHEMA.fields, T.StructField(THROUGH, T.LongType()),
+                            T.StructField(MONTH, T.StringType())])
 
 
-def lead_month(date_id: str = "date_id"):
-    """``yyyyMM`` of a lead day key; NULL for the no-lead cohort."""
-    return F.substring(F.col(date_id), 1, 6)
+def _root(path: str) -> str:
+    return path.rstrip("/")
 
 
-@dataclass(frozen=True)
-class RefreshPaths:
-    root: str
+def records_path(root: str) -> str:
+    return f"{_root(root)}/records"
 
-    @property
-    def records(self) -> str:
-        return f"{self.root}/records"
 
-    @property
-    def state(self) -> str:
-        return f"{self.root}/state"
+def deltas_path(root: str, batch_id: int) -> str:
+    return f"{_root(root)}/deltas/batch={batch_id}"
 
-    @property
-    def partials(self) -> str:
-        return f"{self.root}/partials"
 
-    @property
-    def kpis(self) -> str:
-        return f"{self.root}/kpis"
+def kpis_path(root: str) -> str:
+    return f"{_root(root)}/kpis"
 
-    @property
-    def changes(self) -> str:
-        return f"{self.root}/changes"
 
-    def touched(self, batch_id: int) -> str:
-        return f"{self.root}/touched_months/batch={batch_id}"
+# --- the per-customer stream -------------------------------------------------------
 
+def _micros(c: str):
+    return F.unix_micros(F.col(c))
 
-def customer_events(marketing: DataFrame, products: DataFrame) -> DataFrame:
-    """Leads and product-stage events as one stream of per-customer facts."""
-    no_lead = F.lit(None).cast(LEAD_TYPE)
-    no_ts = F.lit(None).cast("timestamp")
+
+def customer_events(records: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
+    """Record counts, leads and product-stage events as one stream of
+    per-customer values (instants as epoch microseconds, NULL where a row says
+    nothing)."""
+    none_long, none_text = F.lit(None).cast("long"), F.lit(None).cast("string")
+    recs = records.select("customer_id", F.col("n_records").cast("long"), none_long.alias("lead_us"),
+                          none_text.alias("lead_campaign"), none_text.alias("lead_channel"),
+                          *[none_long.alias(c) for c in STAGE_US])
     leads = lead_rows(marketing).select(
-        "customer_id", F.struct("event_ts", "campaign_id", "channel").cast(LEAD_TYPE).alias("lead"),
-        *[no_ts.alias(f"{s.name}_ts") for s in STAGES])
+        "customer_id", none_long.alias("n_records"), _micros("event_ts").alias("lead_us"),
+        F.col("campaign_id").alias("lead_campaign"), F.col("channel").alias("lead_channel"),
+        *[none_long.alias(c) for c in STAGE_US])
     fam, typ = F.col("product_family"), F.col("event_type")
     is_stage = F.lit(False)
     for s in STAGES:
         is_stage = is_stage | ((fam == s.product_family) & (typ == s.event_type))
     stages = products.where(is_stage).select(
-        "customer_id", no_lead.alias("lead"),
-        *[F.when((fam == s.product_family) & (typ == s.event_type), F.col("event_ts"))
-          .alias(f"{s.name}_ts") for s in STAGES])
-    return leads.unionByName(stages)
-
-
-def per_customer(events: DataFrame) -> DataFrame:
-    """Running first lead and first stage instants per customer."""
-    return events.groupBy("customer_id").agg(
-        F.min("lead").alias("lead"), *[F.min(f"{s.name}_ts").alias(f"{s.name}_ts") for s in STAGES])
-
-
-def _cohort_counts(state: DataFrame, by: list[str]) -> DataFrame:
-    n = F.col("n_records")
-    counts = [F.sum(n).alias("customers"),
-              F.sum(F.when(F.col("date_id").isNotNull(), n).otherwise(0)).alias("leads")]
-    counts += [F.sum(F.when(F.col(s.date_column).isNotNull(), n).otherwise(0)).alias(s.volume)
-               for s in STAGES]
-    return state.groupBy(*by).agg(*counts)
-
-
-def initialize(spark: SparkSession, customers: DataFrame, paths: RefreshPaths, buckets: int) -> None:
-    """Seed the tables from the customer table once: every customer record is in
-    the no-lead cohort until its events arrive. ``ignore`` mode leaves tables of
-    an earlier run as they are."""
-    records = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_records")).select(
-        "customer_id", "n_records", upsert.bucket_of(["customer_id"], buckets).alias(upsert.BUCKET))
-    records.write.mode("ignore").partitionBy(upsert.BUCKET).parquet(paths.records)
-    recs = upsert.read_table(spark, paths.records, RECORDS_SCHEMA)
-    empty = [F.lit(None).cast("string").alias(c) for c in COHORT]
-    empty += [F.lit(None).cast("string").alias(s.date_column) for s in STAGES]
-    state = recs.select("customer_id", "n_records", *empty, upsert.BUCKET)
-    state.write.mode("ignore").partitionBy(upsert.BUCKET).parquet(paths.state)
-    st = upsert.read_table(spark, paths.state, STATE_SCHEMA)
-    partials = _cohort_counts(st, [upsert.BUCKET, *COHORT])
-    partials.select(*PARTIALS_SCHEMA.fieldNames()).write.mode("ignore").partitionBy(
-        upsert.BUCKET).parquet(paths.partials)
-    parts = upsert.read_table(spark, paths.partials, PARTIALS_SCHEMA)
-    kpis = parts.groupBy(*COHORT).agg(*[F.sum(c).alias(c) for c in ["customers", *VOLUMES]])
-    kpis.withColumn(MONTH, lead_month()).select(*KPIS_SCHEMA.fieldNames()).write.mode(
-        "ignore").partitionBy(MONTH).parquet(paths.kpis)
-
-
-def _touched_months(spark: SparkSession, paths: RefreshPaths, batch_id: int, days: list) -> list:
-    """Lead months a batch touches, logged before any table is rewritten. A replay
-    adds the months logged by an earlier attempt of the same batch."""
-    log = spark.createDataFrame([(d,) for d in days], TOUCHED_SCHEMA)
-    log.write.mode("ignore").parquet(paths.touched(batch_id))
-    logged = [r[0] for r in upsert.read_table(spark, paths.touched(batch_id), TOUCHED_SCHEMA).collect()]
-    return sorted(set(days) | set(logged), key=lambda d: (d is None, d or ""))
-
-
-def apply_batch(spark: SparkSession, changed: DataFrame, paths: RefreshPaths, batch_id: int) -> None:
-    """Fold one micro-batch of changed per-customer aggregates into the tables."""
-    records = upsert.read_table(spark, paths.records, RECORDS_SCHEMA)
-    rows = changed.join(records, "customer_id").select(
-        "customer_id", "n_records",
-        date_key(utc_date("lead.event_ts")).alias("date_id"),
-        F.col("lead.campaign_id").alias("campaign_id"),
-        channel_key("lead.channel").alias("channel_id"),
-        *[date_key(utc_date(f"{s.name}_ts")).alias(s.date_column) for s in STAGES],
-        upsert.BUCKET,
+        "customer_id", none_long.alias("n_records"), none_long.alias("lead_us"),
+        none_text.alias("lead_campaign"), none_text.alias("lead_channel"),
+        *[F.when((fam == s.product_family) & (typ == s.event_type), _micros("event_ts")).alias(c)
+          for s, c in zip(STAGES, STAGE_US)])
+    return recs.unionByName(leads).unionByName(stages)
+
+
+def fold_function(stage_columns: list[str], change_columns: list[str], long_columns: list[str]):
+    """The per-customer fold of :func:`customer_changes`.
+
+    It is built as a closure over plain values and imports what it needs
+    itself, so Spark ships it to the Python workers by value and the workers
+    need nothing from this package.
+
+    For one customer it folds the micro-batch's rows into the state and, when
+    the state changed, emits one row of (old values, new values). The first
+    lead is the smallest (instant, campaign, channel), with NULL text before
+    any text and text compared by code point as in Spark's struct ordering;
+    each stage keeps its earliest instant; the record count is taken as
+    given."""
+    def fold(key, batches, state):
+        import pandas as pd
+
+        def value(v):
+            return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+        def lead_key(ts, campaign, channel):
+            return (ts, (campaign is not None, campaign or ""), (channel is not None, channel or ""))
+
+        width = 4 + len(stage_columns)
+        old = [value(v) for v in state.get] if state.exists else [0] + [None] * (width - 1)
+        new = list(old)
+        for pdf in batches:
+            counts = pdf["n_records"].dropna()
+            if len(counts):
+                new[0] = int(counts.max())
+            leads = pdf[pdf["lead_us"].notna()]
+            for ts, campaign, channel in zip(leads["lead_us"], leads["lead_campaign"], leads["lead_channel"]):
+                candidate = (int(ts), value(campaign), value(channel))
+                if new[1] is None or lead_key(*candidate) < lead_key(new[1], new[2], new[3]):
+                    new[1], new[2], new[3] = candidate
+            for i, c in enumerate(stage_columns, start=4):
+                first = pdf[c].dropna()
+                if len(first):
+                    m = int(first.min())
+                    new[i] = m if new[i] is None else min(new[i], m)
+        if new != old:
+            state.update(tuple(new))
+            row = pd.DataFrame([[key[0], *old, *new]], columns=change_columns)
+            yield row.astype({c: "Int64" for c in long_columns})
+
+    return fold
+
+
+def customer_changes(events: DataFrame) -> DataFrame:
+    """Old and new per-customer values of every customer a micro-batch changes."""
+    fold = fold_function(list(STAGE_US), CHANGE_SCHEMA.fieldNames(), LONG_CHANGE_COLUMNS)
+    return events.groupBy("customer_id").applyInPandasWithState(
+        fold, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+# --- from changes to cohort deltas -----------------------------------------------
+
+def _contribution(changes: DataFrame, side: str, sign: int) -> DataFrame:
+    n = F.col(f"{side}_n_records") * F.lit(sign)
+    lead_ts = F.timestamp_micros(F.col(f"{side}_lead_us"))
+    has = [F.col(f"{side}_lead_us").isNotNull()] + [F.col(f"{side}_{c}").isNotNull() for c in STAGE_US]
+    return changes.where(F.col(f"{side}_n_records") != 0).select(
+        date_key(utc_date(lead_ts)).alias("date_id"),
+        F.col(f"{side}_lead_campaign").alias("campaign_id"),
+        channel_key(F.col(f"{side}_lead_channel")).alias("channel_id"),
+        n.alias("customers"),
+        *[F.when(h, n).otherwise(F.lit(0).cast("long")).alias(v) for h, v in zip(has, VOLUMES)],
     )
-    rows = upsert.stage_batch(rows, paths.changes, batch_id)
-    buckets = upsert.touched_values(rows, upsert.BUCKET)
-    if not buckets:
+
+
+def cohort_deltas(changes: DataFrame) -> DataFrame:
+    """Per-cohort change of every count: new contributions minus old ones."""
+    both = _contribution(changes, "new", 1).unionByName(_contribution(changes, "old", -1))
+    return both.groupBy(*COHORT).agg(*[F.sum(c).alias(c) for c in ["customers", *VOLUMES]])
+
+
+def _month(date_id: str = "date_id"):
+    """``yyyyMM`` of a lead day key; NULL for the no-lead cohort."""
+    return F.substring(F.col(date_id), 1, 6)
+
+
+def apply_deltas(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Add one batch's deltas to the months they touch, unless a month already
+    includes this batch."""
+    deltas = upsert.read_table(spark, deltas_path(root, batch_id), DELTA_SCHEMA).withColumn(MONTH, _month())
+    months = upsert.touched_values(deltas, MONTH)
+    if not months:
         return
-    in_buckets = F.col(upsert.BUCKET).isin(buckets)
-    old_days = upsert.read_table(spark, paths.partials, PARTIALS_SCHEMA).where(in_buckets)
-    state = upsert.read_table(spark, paths.state, STATE_SCHEMA).where(in_buckets)
-    merged = state.join(rows.select("customer_id"), "customer_id", "left_anti").unionByName(
-        rows.select(*STATE_SCHEMA.fieldNames()))
-    new_months = merged.select(lead_month().alias(MONTH))
-    months = upsert.touched_values(
-        old_days.select(lead_month().alias(MONTH)).unionByName(new_months), MONTH)
-    months = _touched_months(spark, paths, batch_id, months)
-
-    upsert.merge_partitions(spark, rows, paths.state, STATE_SCHEMA, ["customer_id"], upsert.BUCKET)
-    state = upsert.read_table(spark, paths.state, STATE_SCHEMA).where(in_buckets)
-    partials = _cohort_counts(state, [upsert.BUCKET, *COHORT]).select(*PARTIALS_SCHEMA.fieldNames())
-    upsert.replace_partitions(partials, paths.partials, upsert.BUCKET)
-
-    partials = upsert.read_table(spark, paths.partials, PARTIALS_SCHEMA).withColumn(MONTH, lead_month())
-    fresh = (partials.where(upsert.partition_filter(MONTH, months))
-             .groupBy(MONTH, *COHORT).agg(*[F.sum(c).alias(c) for c in ["customers", *VOLUMES]]))
-    # A month left without cohorts still needs its partition rewritten: a
-    # zero-customer marker row replaces it and is hidden on read.
-    markers = spark.createDataFrame(
-        [(None, None, None, 0, *[0] * len(VOLUMES), m) for m in months], KPIS_SCHEMA)
-    present = fresh.select(MONTH).distinct()
-    empty = markers.join(present, markers[MONTH].eqNullSafe(present[MONTH]), "left_anti")
-    upsert.replace_partitions(fresh.select(*KPIS_SCHEMA.fieldNames()).unionByName(empty),
-                              paths.kpis, MONTH)
+    current = upsert.read_table(spark, kpis_path(root), KPIS_SCHEMA).where(
+        upsert.partition_filter(MONTH, months))
+    done = upsert.touched_values(current.where(F.col(THROUGH) >= batch_id), MONTH)
+    todo = [m for m in months if m not in done]
+    if not todo:
+        return
+    in_todo = upsert.partition_filter(MONTH, todo)
+    merged = (
+        current.where(in_todo).select(MONTH, *DELTA_SCHEMA.fieldNames())
+        .unionByName(deltas.where(in_todo).select(MONTH, *DELTA_SCHEMA.fieldNames()))
+        .groupBy(MONTH, *COHORT)
+        .agg(*[F.sum(c).alias(c) for c in ["customers", *VOLUMES]])
+        .withColumn(THROUGH, F.lit(batch_id).cast("long"))
+    )
+    upsert.replace_partitions(merged.select(*KPIS_SCHEMA.fieldNames()), kpis_path(root), MONTH)
+
 
+def apply_batch(spark: SparkSession, changes: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's cohort deltas, then fold them into the roll-up."""
+    cohort_deltas(changes).write.mode("overwrite").parquet(deltas_path(root, batch_id))
+    apply_deltas(spark, root, batch_id)
+
+
+# --- running it ---------------------------------------------------------------------
 
 def start_funnel_refresh(customers: DataFrame, marketing: DataFrame, products: DataFrame,
-                         root: str, checkpoint: str, trigger: dict | None = None,
-                         buckets: int = upsert.DEFAULT_BUCKETS) -> StreamingQuery:
+                         root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the daily funnel roll-up under ``root`` current from streams
-    of marketing and product rows; ``customers`` is a batch table."""
+    of marketing and product rows; ``customers`` is the (batch) customer table.
+
+    The customer table is written once as record counts per customer under
+    ``root/records`` and read back as a stream, so its rows reach the
+    per-customer state exactly once, in the first micro-batch."""
     spark = marketing.sparkSession
-    paths = RefreshPaths(root.rstrip("/"))
-    initialize(spark, customers, paths, buckets)
-    updates = per_customer(customer_events(marketing, products))
+    counts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_records"))
+    counts.write.mode("ignore").parquet(records_path(root))
+    upsert.ensure_table(spark, kpis_path(root), KPIS_SCHEMA, [MONTH])
+    records = spark.readStream.schema(RECORDS_SCHEMA).parquet(records_path(root))
+    changes = customer_changes(customer_events(records, marketing, products))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, paths, batch_id)
+        staged = upsert.stage_batch(batch, f"{_root(root)}/changes", batch_id)
+        apply_batch(spark, staged, root, batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
+    writer = (changes.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("funnel_refresh"))
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def read_funnel_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """The refreshed roll-up with the columns of the batch ``funnel_kpis_daily``."""
-    kpis = upsert.read_table(spark, RefreshPaths(root.rstrip("/")).kpis, KPIS_SCHEMA)
+    """The refreshed roll-up with the columns of the batch ``funnel_kpis_daily``:
+    cohorts that still hold customer records."""
+    kpis = upsert.read_table(spark, kpis_path(root), KPIS_SCHEMA)
     return kpis.where(F.col("customers") > 0).select(*COHORT, *VOLUMES)

@@ -91,7 +91,7 @@ def test_funnel_refresh_moves_customers_between_cohorts(spark, tmp_dir):
             _arrive(products_df(spark, p_rows), p_src, f"p{i}")
         funnel_refresh.start_funnel_refresh(
             customers, event_stream(spark, m_src, schemas.RAW_MARKETING_EVENTS, 1),
-            event_stream(spark, p_src, schemas.RAW_PRODUCT_EVENTS, 1), root, ck, buckets=4,
+            event_stream(spark, p_src, schemas.RAW_PRODUCT_EVENTS, 1), root, ck,
         ).awaitTermination()
         seen_m = marketing_df(spark, [r for m, _ in steps[:i + 1] for r in m])
         seen_p = products_df(spark, [r for _, p in steps[:i + 1] for r in p]) if any(
