@@ -4,8 +4,10 @@ product milestones.
 Each is the batch operator applied to a stream: Spark's state store keeps the
 running aggregate per key, with no watermark, so a row counts whenever it
 arrives, however late. In ``update`` mode each micro-batch emits the keys it
-changed with their new totals, and :mod:`funnelmart.streaming.upsert` merges
-them into a Parquet result table. The checkpoint records both the files read
+changed with their new values. The daily fact is small and is replaced whole;
+the per-person tables are kept as a change log
+(:mod:`funnelmart.streaming.changelog`), so a micro-batch writes only the
+people it changed. The checkpoint records both the files read
 and the state, so a restart resumes where it stopped and neither loses nor
 repeats rows.
 
@@ -26,7 +28,7 @@ from funnelmart.functions.dates import date_key, utc_date
 from funnelmart.functions.keys import channel_key
 from funnelmart.operators import facts
 from funnelmart.schemas import MONEY, STAGES
-from funnelmart.streaming import upsert
+from funnelmart.streaming import changelog, upsert
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -45,24 +47,34 @@ FIRST_TOUCH_SCHEMA = T.StructType([
     T.StructField("lead_date_id", T.StringType()),
     T.StructField("first_campaign_id", T.StringType()),
     T.StructField("first_channel_id", T.StringType()),
-    T.StructField(upsert.BUCKET, T.IntegerType()),
 ])
 
 MILESTONES_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.StringType())]
     + [T.StructField(s.date_column, T.StringType()) for s in STAGES]
-    + [T.StructField(upsert.BUCKET, T.IntegerType())]
 )
 
+PERSON_KEY = ["customer_id"]
 
-def _start(updates: DataFrame, handler, table_path: str, checkpoint: str, trigger: dict | None,
-           name: str) -> StreamingQuery:
-    staging = f"{table_path.rstrip('/')}/_changes"
+# Micro-batches between two snapshots of a per-person table.
+DEFAULT_COMPACT_EVERY = 32
 
-    def staged(batch: DataFrame, batch_id: int) -> None:
-        handler(upsert.stage_batch(batch, staging, batch_id), batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(staged)
+def _start_person_log(updates: DataFrame, rows_of, table_path: str, checkpoint: str,
+                      schema: T.StructType, trigger: dict | None, compact_every: int,
+                      name: str) -> StreamingQuery:
+    """Run ``updates`` in ``update`` mode and append each micro-batch's changed
+    people, shaped by ``rows_of``, to the change log at ``table_path``; every
+    ``compact_every`` batches the log is folded into a snapshot."""
+    spark = updates.sparkSession
+    changelog.ensure_log(spark, table_path, schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changelog.append_batch(rows_of(batch).select(*schema.fieldNames()), table_path, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            changelog.compact(spark, table_path, schema, PERSON_KEY, batch_id)
+
+    writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName(name))
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -104,51 +116,37 @@ def read_marketing_daily(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_first_touch(events: DataFrame, table_path: str, checkpoint: str,
                       trigger: dict | None = None,
-                      buckets: int = upsert.DEFAULT_BUCKETS) -> StreamingQuery:
+                      compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep first-lead attribution current. A late lead earlier than the current
     one lowers the running minimum and replaces the attribution."""
-    spark = events.sparkSession
-    upsert.ensure_table(spark, table_path, FIRST_TOUCH_SCHEMA, [upsert.BUCKET])
-    updates = facts.first_touch_base(events)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return batch.select(
             "customer_id", date_key(utc_date("lead_ts")).alias("lead_date_id"),
-            "first_campaign_id", "first_channel_id",
-            upsert.bucket_of(["customer_id"], buckets).alias(upsert.BUCKET))
-        upsert.merge_partitions(spark, rows, table_path, FIRST_TOUCH_SCHEMA,
-                                ["customer_id"], upsert.BUCKET)
+            "first_campaign_id", "first_channel_id")
 
-    return _start(updates, handle, table_path, checkpoint, trigger, "first_touch")
+    return _start_person_log(facts.first_touch_base(events), rows_of, table_path, checkpoint,
+                             FIRST_TOUCH_SCHEMA, trigger, compact_every, "first_touch")
 
 
 def read_first_touch(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = [c for c in FIRST_TOUCH_SCHEMA.fieldNames() if c != upsert.BUCKET]
-    return upsert.read_table(spark, table_path, FIRST_TOUCH_SCHEMA).select(*cols)
+    return changelog.read_current(spark, table_path, FIRST_TOUCH_SCHEMA, PERSON_KEY)
 
 
 # --- product milestones --------------------------------------------------------
 
 def start_product_milestones(events: DataFrame, table_path: str, checkpoint: str,
                              trigger: dict | None = None,
-                             buckets: int = upsert.DEFAULT_BUCKETS) -> StreamingQuery:
+                             compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep each customer's first stage days current; a late, earlier event moves
     a stage day back."""
-    spark = events.sparkSession
-    upsert.ensure_table(spark, table_path, MILESTONES_SCHEMA, [upsert.BUCKET])
-    updates = facts.milestones_base(events)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return batch.select(
             "customer_id",
-            *[date_key(utc_date(f"{s.name}_ts")).alias(s.date_column) for s in STAGES],
-            upsert.bucket_of(["customer_id"], buckets).alias(upsert.BUCKET))
-        upsert.merge_partitions(spark, rows, table_path, MILESTONES_SCHEMA,
-                                ["customer_id"], upsert.BUCKET)
+            *[date_key(utc_date(f"{s.name}_ts")).alias(s.date_column) for s in STAGES])
 
-    return _start(updates, handle, table_path, checkpoint, trigger, "product_milestones")
+    return _start_person_log(facts.milestones_base(events), rows_of, table_path, checkpoint,
+                             MILESTONES_SCHEMA, trigger, compact_every, "product_milestones")
 
 
 def read_product_milestones(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = [c for c in MILESTONES_SCHEMA.fieldNames() if c != upsert.BUCKET]
-    return upsert.read_table(spark, table_path, MILESTONES_SCHEMA).select(*cols)
+    return changelog.read_current(spark, table_path, MILESTONES_SCHEMA, PERSON_KEY)

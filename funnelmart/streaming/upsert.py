@@ -1,12 +1,11 @@
-"""Keeping a Parquet result table current from a stream of changed rows.
-
-A streaming aggregation in ``update`` mode emits, per micro-batch, the full new
-value of every group the batch changed. Those rows are merged into the result
-table partition by partition: only partitions holding a changed key are
-rewritten (dynamic partition overwrite), and within them the changed keys
-replace their old rows. Because the emitted values are absolute, not deltas,
-replaying a micro-batch after a failure rewrites the same rows: the merge is
-idempotent, and the stream's checkpoint makes the whole pipeline exactly-once.
+"""Helpers for keeping Parquet result tables current from micro-batches.
+
+Tables that are small or grouped by a coarse partition column (such as a lead
+month) are kept current by rewriting only the partitions a micro-batch touched
+(dynamic partition overwrite). Rows are written as absolute values, so
+replaying a micro-batch after a failure rewrites the same rows: writes are
+idempotent, and the stream's checkpoint makes the pipeline exactly-once.
+Per-person tables use :mod:`funnelmart.streaming.changelog` instead.
 """
 
 from __future__ import annotations
@@ -17,15 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of a key, 0..buckets-1."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str]) -> None:
     """Create an empty table at ``path`` unless one is there (``ignore`` mode
@@ -50,29 +40,10 @@ def partition_filter(partition_col: str, values: list) -> Column:
 
 def touched_values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column in a batch; bounded by the table's
-    partition count (days or buckets), so it is small."""
+    partition count (such as lead months), so it is small."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def merge_partitions(spark: SparkSession, changes: DataFrame, path: str, schema: T.StructType,
-                     keys: Sequence[str], partition_col: str) -> list:
-    """Replace the rows of ``keys`` in ``changes`` within the partitions they fall
-    in, keep every other row, and return the touched partition values.
-
-    Rows of a touched partition are read once, merged and written back; the
-    write commits only after every task has read, so no reader sees a half
-    rewritten partition."""
-    touched = touched_values(changes, partition_col)
-    if not touched:
-        return []
-    current = read_table(spark, path, schema).where(partition_filter(partition_col, touched))
-    kept = current.join(changes.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(changes.select(*schema.fieldNames()))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return touched
-
-
 def stage_batch(batch: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
     """Write a micro-batch's rows once and read them back.
 

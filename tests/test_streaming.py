@@ -9,10 +9,11 @@ import time
 from decimal import Decimal
 
 from fixtures import CUSTOMERS, MARKETING, PRODUCTS, customers_df, marketing_df, products_df
+from pyspark.sql import types as T
 
 from funnelmart import schemas
 from funnelmart.operators import facts
-from funnelmart.streaming import csv_load, funnel_refresh, rollups
+from funnelmart.streaming import changelog, csv_load, funnel_refresh, rollups
 from funnelmart.streaming.sources import event_stream, landing_file_stream
 
 
@@ -47,6 +48,50 @@ def test_first_touch_late_earlier_lead_replaces(spark, tmp_dir):
                    ("CUST00005", "20260103", "CMP03", "ch_web"), ("CUST00099", "20260103", "CMP03", "ch_web")]
 
 
+def test_first_touch_with_snapshot_after_every_batch(spark, tmp_dir):
+    src, table, ck = f"{tmp_dir}/in", f"{tmp_dir}/table", f"{tmp_dir}/ck"
+    os.makedirs(src)
+    late_lead = [("2026-01-02 08:00:00", "CUST00001", "CMP09", "meta", "app", "mobile", "lead", "2.50")]
+    for i, chunk in enumerate((MARKETING[:6], MARKETING[6:], late_lead)):
+        _arrive(marketing_df(spark, chunk), src, f"part{i}")
+        rollups.start_first_touch(event_stream(spark, src, schemas.RAW_MARKETING_EVENTS, 1),
+                                  table, ck, compact_every=1).awaitTermination()
+    assert changelog.latest_snapshot(spark, table) is not None
+    got = _rows(rollups.read_first_touch(spark, table))
+    assert got == [("CUST00001", "20260102", "CMP09", "ch_app"), ("CUST00002", "20260104", "CMP05", "ch_web"),
+                   ("CUST00005", "20260103", "CMP03", "ch_web"), ("CUST00099", "20260103", "CMP03", "ch_web")]
+
+
+def test_change_log_keeps_newest_row_per_key(spark, tmp_dir):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{tmp_dir}/log"
+    changelog.ensure_log(spark, path, schema)
+    assert changelog.read_current(spark, path, schema, ["k"]).count() == 0
+    batches = [
+        [("a", 1), ("b", 1), (None, 1)],
+        [("a", 2), ("c", 2)],
+        [("b", 3), (None, 3)],
+        [("c", 4), ("d", 4)],
+    ]
+    expected = {}
+    for i, rows in enumerate(batches):
+        changelog.append_batch(spark.createDataFrame(rows, schema), path, i)
+        expected.update(dict(rows))
+        if i == 1:
+            changelog.compact(spark, path, schema, ["k"], i)
+            # compacting the same batch again changes nothing
+            changelog.compact(spark, path, schema, ["k"], i)
+        if i == 2:
+            # a replayed batch rewrites its own rows
+            changelog.append_batch(spark.createDataFrame(rows, schema), path, i)
+        got = dict((r.k, r.v) for r in changelog.read_current(spark, path, schema, ["k"]).collect())
+        assert got == expected, i
+    assert changelog.latest_snapshot(spark, path) == 1
+    changelog.compact(spark, path, schema, ["k"], 3)
+    got = sorted((r.k or "", r.v) for r in changelog.read_current(spark, path, schema, ["k"]).collect())
+    assert got == [("", 3), ("a", 2), ("b", 3), ("c", 4), ("d", 4)]
+
+
 def test_marketing_daily_counts_each_row_once_across_restarts(spark, tmp_dir):
     src, table, ck = f"{tmp_dir}/in", f"{tmp_dir}/table", f"{tmp_dir}/ck"
     os.makedirs(src)
