@@ -250,7 +250,7 @@ def repeated_customer_records(spark: SparkSession, folder: str) -> DataFrame:
 # --- pricing, audience split and reach -------------------------------------
 
 def _rate_card(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RATE_CARD)
+    return read_table(spark, folder, RATE_CARD, schemas.RATE_CARD)
 
 
 def apply_rate_card(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +280,7 @@ def approx_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
 # --- landing files -----------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LANDING)
+    return read_table(spark, folder, LANDING, schemas.LANDING_LINES)
 
 
 # Business key of a landing line: "L" and the line id in at least 12 digits.

@@ -239,8 +239,9 @@ def quality_summary(raw: RawTables) -> DataFrame:
     # does not send the checks back to the raw events.
     spark = raw.customers.sparkSession
     path = f"{new_work_dir(spark, 'quality')}/funnel"
-    facts.funnel_base(raw.customers, raw.marketing, raw.products).write.parquet(path)
-    funnel = spark.read.parquet(path)
+    base = facts.funnel_base(raw.customers, raw.marketing, raw.products)
+    base.write.parquet(path)
+    funnel = spark.read.schema(base.schema).parquet(path)
     kpis = facts.kpis_from_base(funnel)
 
     def count_rows(df: DataFrame, name: str, condition: Column | None = None) -> DataFrame:

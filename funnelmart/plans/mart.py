@@ -58,10 +58,12 @@ def build_mart(spark: SparkSession, raw: RawTables, mart_dir: str,
     # One scan of the marketing events and one small scan of the product events
     # feed every table except the per-customer funnel; the summaries are written
     # once so the five tables built from them do not scan the events again.
-    store.replace_table(facts.marketing_summary(raw.marketing), path("_staging/marketing_summary"))
-    store.replace_table(facts.product_summary(raw.products), path("_staging/product_summary"))
-    marketing = store.read_parquet(spark, path("_staging/marketing_summary"))
-    products = store.read_parquet(spark, path("_staging/product_summary"))
+    marketing_summary = facts.marketing_summary(raw.marketing)
+    product_summary = facts.product_summary(raw.products)
+    store.replace_table(marketing_summary, path("_staging/marketing_summary"))
+    store.replace_table(product_summary, path("_staging/product_summary"))
+    marketing = store.stored(marketing_summary, path("_staging/marketing_summary"))
+    products = store.stored(product_summary, path("_staging/product_summary"))
     independent = {
         "dim_customer": dimensions.dim_customer(raw.customers),
         "dim_campaign": dimensions.dim_campaign(marketing),
@@ -75,9 +77,11 @@ def build_mart(spark: SparkSession, raw: RawTables, mart_dir: str,
         "fact_funnel_customer": facts.fact_funnel_customer(raw.customers, raw.marketing, raw.products),
     }
     _write_all({path(name): df for name, df in independent.items()})
-    funnel = store.read_parquet(spark, path("fact_funnel_customer"))
-    store.replace_table(facts.kpis_from_funnel(funnel), path("funnel_kpis_daily"))
-    return {name: store.read_parquet(spark, path(name)) for name in MART_TABLES}
+    written = {name: store.stored(df, path(name)) for name, df in independent.items()}
+    kpis = facts.kpis_from_funnel(written["fact_funnel_customer"])
+    store.replace_table(kpis, path("funnel_kpis_daily"))
+    written["funnel_kpis_daily"] = store.stored(kpis, path("funnel_kpis_daily"))
+    return {name: written[name] for name in MART_TABLES}
 
 
 def mart_sizes(tables: dict[str, DataFrame]) -> DataFrame:

@@ -41,6 +41,14 @@ RATE_CARD = T.StructType([
     T.StructField("unit_cost", MONEY, False),
 ])
 
+# Stored landing files, one row per text line.
+LANDING_LINES = T.StructType([
+    T.StructField("line_id", T.LongType(), False),
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("line_no", T.LongType(), False),
+    T.StructField("line", T.StringType(), True),
+])
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "customers": RAW_CUSTOMERS,
     "marketing_events": RAW_MARKETING_EVENTS,

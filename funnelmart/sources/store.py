@@ -69,8 +69,16 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored table. With ``schema`` (that of the DataFrame written
+    there) no schema-inference job runs."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The table that ``df`` was written to at ``path``, read back with its schema."""
+    return read_parquet(df.sparkSession, path, df.schema)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

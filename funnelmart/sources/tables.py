@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from funnelmart import schemas
 
@@ -20,14 +21,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
     """Scan one table. Nothing is read until an action, and Catalyst prunes the
-    columns and pushes filters into the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    columns and pushes filters into the Parquet scan.
 
+    With ``schema`` the scan reads those columns as declared and skips the
+    footer-reading job that schema inference runs for every scan; without it
+    the file's own schema is used (for columns outside the raw schemas, such
+    as ``loaded_at``)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
-def _raw_columns(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[f.name for f in schema.fields])
+
+def _raw_columns(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    return read_table(spark, folder, name, schema).select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)
@@ -41,7 +49,7 @@ class RawTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> RawTables:
         return cls(
-            customers=_raw_columns(read_table(spark, folder, CUSTOMERS), schemas.RAW_CUSTOMERS),
-            marketing=_raw_columns(read_table(spark, folder, MARKETING), schemas.RAW_MARKETING_EVENTS),
-            products=_raw_columns(read_table(spark, folder, PRODUCTS), schemas.RAW_PRODUCT_EVENTS),
+            customers=_raw_columns(spark, folder, CUSTOMERS, schemas.RAW_CUSTOMERS),
+            marketing=_raw_columns(spark, folder, MARKETING, schemas.RAW_MARKETING_EVENTS),
+            products=_raw_columns(spark, folder, PRODUCTS, schemas.RAW_PRODUCT_EVENTS),
         )
