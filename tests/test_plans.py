@@ -66,3 +66,27 @@ def test_rate_card_is_broadcast(spark):
     df.collect()
     plan = plan_of(df)
     assert "BroadcastHashJoin" in plan
+
+
+def test_change_log_read_prunes_folded_batches(spark, tmp_dir):
+    """After a snapshot, a read opens the snapshot and only the log partitions
+    after it, and shuffles once, on the key, after a partial aggregate."""
+    from pyspark.sql import types as T
+
+    from funnelmart.streaming import changelog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{tmp_dir}/log"
+    changelog.ensure_log(spark, path, schema)
+    for i in range(3):
+        changelog.append_batch(spark.createDataFrame([("a", i), (f"b{i}", i)], schema), path, i)
+    changelog.compact(spark, path, schema, ["k"], 1)
+    df = changelog.read_current(spark, path, schema, ["k"])
+    plan = plan_of(df)
+    assert sorted(tuple(r) for r in df.collect()) == [("a", 2), ("b0", 0), ("b1", 1), ("b2", 2)]
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert any("(batch#" in line and "> 1)" in line for line in filters), plan
+    assert any("(upto#" in line and "= 1)" in line for line in filters), plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(k" in exchanges[0], plan
+    assert "partial_max_by" in plan
