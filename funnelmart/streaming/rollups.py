@@ -4,10 +4,9 @@ product milestones.
 Each is the batch operator applied to a stream: Spark's state store keeps the
 running aggregate per key, with no watermark, so a row counts whenever it
 arrives, however late. In ``update`` mode each micro-batch emits the keys it
-changed with their new values. The daily fact is small and is replaced whole;
-the per-person tables are kept as a change log
+changed with their new values, and each result is kept as a change log
 (:mod:`funnelmart.streaming.changelog`), so a micro-batch writes only the
-people it changed. The checkpoint records both the files read
+keys it changed, not the whole table. The checkpoint records both the files read
 and the state, so a restart resumes where it stopped and neither loses nor
 repeats rows.
 
@@ -28,7 +27,7 @@ from funnelmart.functions.dates import date_key, utc_date
 from funnelmart.functions.keys import channel_key
 from funnelmart.operators import facts
 from funnelmart.schemas import MONEY, STAGES
-from funnelmart.streaming import changelog, upsert
+from funnelmart.streaming import changelog
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -55,16 +54,17 @@ MILESTONES_SCHEMA = T.StructType(
 )
 
 PERSON_KEY = ["customer_id"]
+DAILY_KEY = ["date_id", "campaign_id", "channel_id"]
 
-# Micro-batches between two snapshots of a per-person table.
+# Micro-batches between two snapshots of a result table.
 DEFAULT_COMPACT_EVERY = 32
 
 
-def _start_person_log(updates: DataFrame, rows_of, table_path: str, checkpoint: str,
-                      schema: T.StructType, trigger: dict | None, compact_every: int,
-                      name: str) -> StreamingQuery:
+def _start_change_log(updates: DataFrame, rows_of, table_path: str, checkpoint: str,
+                      schema: T.StructType, keys: list[str], trigger: dict | None,
+                      compact_every: int, name: str) -> StreamingQuery:
     """Run ``updates`` in ``update`` mode and append each micro-batch's changed
-    people, shaped by ``rows_of``, to the change log at ``table_path``; every
+    keys, shaped by ``rows_of``, to the change log at ``table_path``; every
     ``compact_every`` batches the log is folded into a snapshot."""
     spark = updates.sparkSession
     changelog.ensure_log(spark, table_path, schema)
@@ -72,7 +72,7 @@ def _start_person_log(updates: DataFrame, rows_of, table_path: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(rows_of(batch).select(*schema.fieldNames()), table_path, batch_id)
         if (batch_id + 1) % compact_every == 0:
-            changelog.compact(spark, table_path, schema, PERSON_KEY, batch_id)
+            changelog.compact(spark, table_path, schema, keys, batch_id)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName(name))
@@ -82,34 +82,25 @@ def _start_person_log(updates: DataFrame, rows_of, table_path: str, checkpoint:
 # --- daily marketing fact ----------------------------------------------------
 
 def start_marketing_daily(events: DataFrame, table_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                          compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep the daily marketing fact at ``table_path`` current from a stream of
-    marketing rows.
-
-    The fact has one row per (day, campaign, channel), so its size follows the
-    calendar and the campaign list, not the event volume. The query therefore
-    runs in ``complete`` mode: every micro-batch hands over the whole current
-    fact, which replaces the table. That is idempotent on replay and needs no
-    read of the old table."""
-    spark = events.sparkSession
-    upsert.ensure_table(spark, table_path, MARKETING_DAILY_SCHEMA, [])
-    totals = facts.marketing_daily_base(events)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+    marketing rows. A micro-batch writes the new totals of the (day, campaign,
+    channel) rows it changed, so late rows of an old day rewrite only that
+    day's rows, whatever the size of the fact."""
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return batch.select(
             date_key("event_date").alias("date_id"), "campaign_id",
             channel_key("channel").alias("channel_id"), "impressions", "clicks", "leads",
             F.coalesce("cost", F.lit(0).cast(MONEY)).alias("cost"))
-        rows.write.mode("overwrite").parquet(table_path)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint).queryName("marketing_daily"))
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+    return _start_change_log(facts.marketing_daily_base(events), rows_of, table_path, checkpoint,
+                             MARKETING_DAILY_SCHEMA, DAILY_KEY, trigger, compact_every,
+                             "marketing_daily")
 
 
 def read_marketing_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    return upsert.read_table(spark, table_path, MARKETING_DAILY_SCHEMA).select(
-        *MARKETING_DAILY_SCHEMA.fieldNames())
+    return changelog.read_current(spark, table_path, MARKETING_DAILY_SCHEMA, DAILY_KEY)
 
 
 # --- first-lead attribution --------------------------------------------------
@@ -124,8 +115,8 @@ def start_first_touch(events: DataFrame, table_path: str, checkpoint: str,
             "customer_id", date_key(utc_date("lead_ts")).alias("lead_date_id"),
             "first_campaign_id", "first_channel_id")
 
-    return _start_person_log(facts.first_touch_base(events), rows_of, table_path, checkpoint,
-                             FIRST_TOUCH_SCHEMA, trigger, compact_every, "first_touch")
+    return _start_change_log(facts.first_touch_base(events), rows_of, table_path, checkpoint,
+                             FIRST_TOUCH_SCHEMA, PERSON_KEY, trigger, compact_every, "first_touch")
 
 
 def read_first_touch(spark: SparkSession, table_path: str) -> DataFrame:
@@ -144,8 +135,9 @@ def start_product_milestones(events: DataFrame, table_path: str, checkpoint: str
             "customer_id",
             *[date_key(utc_date(f"{s.name}_ts")).alias(s.date_column) for s in STAGES])
 
-    return _start_person_log(facts.milestones_base(events), rows_of, table_path, checkpoint,
-                             MILESTONES_SCHEMA, trigger, compact_every, "product_milestones")
+    return _start_change_log(facts.milestones_base(events), rows_of, table_path, checkpoint,
+                             MILESTONES_SCHEMA, PERSON_KEY, trigger, compact_every,
+                             "product_milestones")
 
 
 def read_product_milestones(spark: SparkSession, table_path: str) -> DataFrame:
