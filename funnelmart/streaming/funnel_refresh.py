@@ -167,10 +167,46 @@ def fold_function(stage_columns: list[str], change_columns: list[str], long_colu
     return fold
 
 
+def prefold_function(stage_columns: list[str], columns: list[str], long_columns: list[str]):
+    """Map-side combine for :func:`customer_changes`: each Arrow batch of rows is
+    folded to one row per customer by the same rules as the state (largest
+    record count, smallest lead, earliest instant per stage). The rules are
+    minima and maxima, so folding early changes no result, and a customer
+    holding a large share of the rows sends one row per batch through the
+    shuffle instead of all of them. A streaming query has no stateless partial
+    aggregate of its own, hence pandas here. Built like :func:`fold_function`,
+    as a closure that imports what it needs."""
+    def prefold(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            work = pdf.assign(_g=pdf.groupby("customer_id", dropna=False, sort=False).ngroup().to_numpy())
+            rules = {"customer_id": "first", "n_records": "max", **{c: "min" for c in stage_columns}}
+            out = work.groupby("_g").agg(rules)
+            leads = work[work["lead_us"].notna()]
+            order = pd.DataFrame({
+                "_g": leads["_g"], "ts": leads["lead_us"],
+                "c_has": leads["lead_campaign"].notna(), "c": leads["lead_campaign"].fillna(""),
+                "h_has": leads["lead_channel"].notna(), "h": leads["lead_channel"].fillna(""),
+            }).sort_values(["ts", "c_has", "c", "h_has", "h"], kind="stable")
+            best = leads.loc[order.drop_duplicates("_g").index].set_index("_g")
+            out = out.join(best[["lead_us", "lead_campaign", "lead_channel"]])
+            out = out[columns].astype({c: "Int64" for c in long_columns})
+            for c in ("customer_id", "lead_campaign", "lead_channel"):
+                out[c] = out[c].astype(object).where(out[c].notna(), None)
+            yield out.reset_index(drop=True)
+
+    return prefold
+
+
 def customer_changes(events: DataFrame) -> DataFrame:
     """Old and new per-customer values of every customer a micro-batch changes."""
     fold = fold_function(list(STAGE_US), CHANGE_SCHEMA.fieldNames(), LONG_CHANGE_COLUMNS)
-    return events.groupBy("customer_id").applyInPandasWithState(
+    longs = [f.name for f in events.schema.fields if f.dataType == T.LongType()]
+    prefold = prefold_function(list(STAGE_US), events.schema.fieldNames(), longs)
+    return events.mapInPandas(prefold, events.schema).groupBy("customer_id").applyInPandasWithState(
         fold, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 

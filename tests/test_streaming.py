@@ -175,3 +175,37 @@ def test_csv_files_load_once(spark, tmp_dir):
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.file_name, r.line_no, r.reason) for r in bad] == [
         ("landing/marketing_events/2026-01-03/m_000.csv", 3, "field count differs from header")]
+
+
+def test_prefold_keeps_the_fold_rules():
+    """The map-side combine gives, per customer, the largest record count, the
+    smallest (instant, campaign, channel) lead with NULL text first, and the
+    earliest instant per stage, NULL customers included."""
+    import pandas as pd
+
+    stages = list(funnel_refresh.STAGE_US)
+    columns = ["customer_id", "n_records", "lead_us", "lead_campaign", "lead_channel", *stages]
+    longs = [c for c in columns if c not in ("customer_id", "lead_campaign", "lead_channel")]
+    none = [None] * len(stages)
+    first_stage = [5] + [None] * (len(stages) - 1)
+    later_stage = [9] + [None] * (len(stages) - 1)
+    rows = [
+        ["A", 2, None, None, None, *none],
+        ["A", None, 10, "CMP2", "web", *none],
+        ["A", None, 10, "CMP1", "web", *none],
+        ["A", None, 10, "CMP1", None, *none],
+        ["A", None, 12, "CMP0", "app", *first_stage],
+        ["A", None, None, None, None, *later_stage],
+        [None, None, 7, "CMP3", "web", *none],
+        [None, None, 7, None, "web", *none],
+        ["B", None, None, None, None, *later_stage],
+    ]
+    pdf = pd.DataFrame(rows, columns=columns).astype({c: "Int64" for c in longs})
+    fold = funnel_refresh.prefold_function(stages, columns, longs)
+    out = pd.concat(list(fold(iter([pdf]))))
+    got = {r.customer_id: tuple(None if pd.isna(v) else v for v in r[1:]) for r in out.itertuples(index=False)}
+    assert got == {
+        "A": (2, 10, "CMP1", None, *first_stage),
+        None: (None, 7, None, "web", *none),
+        "B": (None, None, None, None, *later_stage),
+    }
