@@ -13,7 +13,9 @@ How it works:
   customer table reaches it once, as a stream of (customer, records) rows, so
   the state also knows who has no record (count 0, never counted). For every
   customer a micro-batch changes, the operator emits the old and the new value;
-  customers the batch does not touch cost nothing.
+  customers the batch does not touch cost nothing. Before the shuffle into
+  the operator, each Arrow batch is folded to one row per customer, so a
+  customer with a large share of the rows does not land whole on one task.
 * Each micro-batch turns those pairs into per-cohort deltas (the new
   contribution minus the old one, weighted by the number of records) and
   writes them to ``deltas/batch=N``. A replayed batch rewrites the same file.
