@@ -11,13 +11,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from funnelmart.llm.common import split_words
-
-# Words of these letters with closing marks split into the letters and the marks.
-# They have one composed form and one lower-case form, so lower-casing is safe.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-REMEMBERED = 1_000_000  # words a worker keeps before it starts afresh
+# Runs of these letters are one piece to the vocabulary. They have one composed form,
+# so marks that follow can be cut off and encoded by themselves.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]*")
+MARKS = ".,;:!?"
+REMEMBERED = 1_000_000  # parts of words a worker keeps before it starts afresh
 CHUNK = 2_000
 
 
@@ -31,37 +31,68 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, i in vocabulary.items():
             self.ends[i] = token.endswith("</w>")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has. Null: none."""
-        rows, codes, words = split_words(texts)
-        coded = self._words(words)
-        flat = np.frombuffer(b"".join(coded), np.uint32)
+        texts = pc.fill_null(texts, "")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # may open a special token, whose case counts
+            texts = pc.ascii_lower(texts)
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten()
+        stems = pc.ascii_rtrim(words, characters=MARKS)
+        marks = (pc.binary_length(words).to_numpy(zero_copy_only=False) - pc.binary_length(stems).to_numpy(zero_copy_only=False))
+        encoded = stems.dictionary_encode()
+        codes = encoded.indices.to_numpy(zero_copy_only=False)
+        parts = encoded.dictionary.to_pylist()
+        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in parts), bool, len(parts))
+
+        def add(items: pa.Array) -> np.ndarray:
+            """Codes of further parts."""
+            more = items.dictionary_encode()
+            first = len(parts)
+            parts.extend(more.dictionary.to_pylist())
+            return more.indices.to_numpy(zero_copy_only=False) + first
+
+        whole = np.flatnonzero((marks > 0) & ~plain[codes])
+        n_plain = len(parts)
+        codes = codes.copy()
+        codes[whole] = add(words.take(pa.array(whole)))
+        marks[whole] = 0
+        after = np.flatnonzero(marks)
+        ends = np.empty(len(after), codes.dtype)
+        for n in np.unique(marks[after]).tolist():
+            some = marks[after] == n
+            ends[some] = add(pc.utf8_slice_codeunits(words.take(pa.array(after[some])), -n))
+        codes = np.insert(codes, after + 1, ends)
+        coded = self._parts(parts, plain, n_plain)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        flat = np.frombuffer(b"".join(coded), np.uint32)
         starts = np.cumsum(sizes) - sizes
         n = sizes[codes]
-        ends = np.cumsum(n)
-        index = np.repeat(starts[codes] - (ends - n), n)
+        upto = np.cumsum(n)
+        index = np.repeat(starts[codes] - (upto - n), n)
         index += np.arange(len(index))
-        return flat[index], np.bincount(rows, weights=n, minlength=len(texts)).astype(np.int64)
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        upto = np.concatenate(([0], upto))
+        return flat[index], np.diff(upto[offsets + np.searchsorted(after, offsets)])
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _parts(self, parts: list[str], plain: np.ndarray, stems: int) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {"": b""}
         known = self.known
-        split = [(m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w, None) for w in words]
-        plain = list({a for a, b in split if b is not None and a not in known} | {b for _, b in split if b and b not in known})
-        other = [a for a, b in split if b is None and a not in known]
-        for i in range(0, len(plain), CHUNK):
-            part = plain[i:i + CHUNK]
+        new = [k for k, w in enumerate(parts) if w not in known]
+        runs = [parts[k] for k in new if k < stems and plain[k]]
+        for i in range(0, len(runs), CHUNK):
+            part = runs[i:i + CHUNK]
             ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, [0, *cuts[:-1]], cuts, strict=True))
-        if other:
-            coded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-            known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(other, coded, strict=True))
-        return [known[a] + known[b] if b else known[a] for a, b in split]
+            cuts = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
+            coded = ids.tobytes()
+            known.update((w, coded[a:b]) for w, a, b in zip(part, [0, *cuts[:-1]], cuts, strict=True))
+        other = [parts[k] for k in new if k >= stems or not plain[k]]
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(other, found, strict=True))
+        return [known[w] for w in parts]
 
 
 @lru_cache(maxsize=2)
