@@ -104,17 +104,17 @@ def _fingerprints(texts: pa.Array, lexicon: set[str]) -> list[str]:
     has_known[rows[known[codes]]] = True
     keep = known[codes] | ~has_known[rows]
     rows, values = rows[keep], hashed[codes[keep]]
-    order = np.lexsort((values, rows))
-    rows, values = rows[order], values[order]
-    out = np.zeros((len(texts), LEVELS * PER_LEVEL), np.uint16)
-    for subset in range(LEVELS * PER_LEVEL):
-        salted = _mix(values + np.uint64(0x9E3779B97F4A7C15 * (subset + 1) & 0xFFFFFFFFFFFFFFFF))
-        inside = (salted >> np.uint64(62 - subset // PER_LEVEL)) == 0
-        r, v = rows[inside], _mix(salted[inside])
-        if len(r):
+    out = np.zeros((len(texts), PER_LEVEL, LEVELS), np.uint16)
+    for draw in range(PER_LEVEL):
+        r, salted = rows, _mix(values + np.uint64(0x9E3779B97F4A7C15 * (draw + 1) & 0xFFFFFFFFFFFFFFFF))
+        for level in range(LEVELS):  # each subset is half of the one before
+            inside = salted < np.uint64(1 << (62 - level))
+            r, salted = r[inside], salted[inside]
+            if not len(r):
+                break
             first = np.flatnonzero(np.diff(r, prepend=-1))
-            folded = _mix(np.add.reduceat(v, first))  # of sorted distinct terms, so equal sets hash alike
-            out[r[first], subset] = (folded >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)
+            folded = _mix(np.add.reduceat(_mix(salted), first))  # of distinct terms, so equal sets hash alike
+            out[r[first], draw, level] = (folded >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)
     digits = out.astype(">u2").tobytes().hex()
     width = len(EMPTY) * LEVELS * PER_LEVEL
     return [digits[i * width:(i + 1) * width] for i in range(len(texts))]
