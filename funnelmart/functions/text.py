@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 # ("" inside is an escaped quote) that ends at a comma or the end of the line,
 # or any run of non-comma characters. The line is matched with a comma put in
 # front, so every match is non-empty and a leading empty field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# The runs inside quotes are matched without stepping back, so long values are safe.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # Accepted timestamp text: date, a space or T, time, an optional fraction of
 # 1-6 digits and an optional Z or +-HH:MM offset, nothing else.
 TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # A plain decimal: optional sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 MONEY_TYPE = "decimal(38,9)"
 

@@ -224,7 +224,9 @@ def stage_order_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_with_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.reconcile_with_raw(_raw(spark, folder))
+    """Builds the mart and holds its stored tables against the raw ones."""
+    raw = _raw(spark, folder)
+    return quality.reconcile_with_raw(raw, mart=mart.build_mart(spark, raw, new_work_dir(spark, "mart")))
 
 
 def required_field_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,20 +327,23 @@ def load_product_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stores and the mart -------------------------------------------------------
 
-def store_marketing_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{new_work_dir(spark, 'store')}/marketing_events"
+def store_marketing_by_day(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the store in ``target``, by default a new folder."""
+    path = f"{target or new_work_dir(spark, 'store')}/marketing_events"
     store.store_by_day(_raw(spark, folder).marketing, path, store.MARKETING_CLUSTER)
     return store.read_by_day(spark, path, schemas.RAW_MARKETING_EVENTS)
 
 
-def store_product_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{new_work_dir(spark, 'store')}/product_events"
+def store_product_by_day(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the store in ``target``, by default a new folder."""
+    path = f"{target or new_work_dir(spark, 'store')}/product_events"
     store.store_by_day(_raw(spark, folder).products, path, store.PRODUCT_CLUSTER)
     return store.read_by_day(spark, path, schemas.RAW_PRODUCT_EVENTS)
 
 
-def build_mart(spark: SparkSession, folder: str) -> DataFrame:
-    tables = mart.build_mart(spark, _raw(spark, folder), new_work_dir(spark, "mart"))
+def build_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the mart in ``target``, by default a new folder."""
+    tables = mart.build_mart(spark, _raw(spark, folder), target or new_work_dir(spark, "mart"))
     return mart.mart_sizes(tables)
 
 

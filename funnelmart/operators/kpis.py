@@ -301,16 +301,12 @@ def campaign_cost_per_account(marketing_daily: DataFrame, kpis: DataFrame) -> Da
     )
 
 
-# Rank accuracy of the conversion-delay percentiles: the sketch keeps about this
-# many summary points per group, so memory per group is bounded whatever its size.
-PERCENTILE_ACCURACY = 10000
-
-
-def lead_to_account_days(funnel: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def lead_to_account_days(funnel: DataFrame) -> DataFrame:
     """How fast leads convert: for customer records whose account opened on or
     after the day of their first lead, the number of such records and the
-    median and 90th percentile of whole days from lead day to account day, per
-    first-lead campaign and channel."""
+    median and 90th percentile (nearest rank) of whole days from lead day to account
+    day, per first-lead campaign and channel. A group holds a count for each
+    distinct number of days, so its size has a bound."""
     lead_day = utc_date("lead_ts")
     account_day = utc_date("account_opened_ts")
     days = funnel.where(account_day >= lead_day).select(
@@ -320,8 +316,8 @@ def lead_to_account_days(funnel: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
         F.col("first_campaign_id").alias("campaign_id"), F.col("first_channel_id").alias("channel_id")
     ).agg(
         F.count(F.lit(1)).alias("customers"),
-        F.percentile_approx("days", 0.5, accuracy).cast("bigint").alias("median_days"),
-        F.percentile_approx("days", 0.9, accuracy).cast("bigint").alias("p90_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("bigint").alias("median_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").cast("bigint").alias("p90_days"),
     )
 
 # --- equivalent SQL (DuckDB) over the raw tables, for the tests -------------

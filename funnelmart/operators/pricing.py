@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.dates import date_key, utc_date
 from funnelmart.functions.keys import channel_key
-from funnelmart.operators.joins import broadcast_if_small
 from funnelmart.schemas import MONEY
 
 PRICED_COLUMNS = ["event_ts", "customer_id", "campaign_id", "source", "channel", "device",
@@ -21,11 +20,11 @@ def apply_rate_card(marketing: DataFrame, rate_card: DataFrame) -> DataFrame:
     kept as it is.
 
     The card has one row per (source, event type); it is deduplicated defensively
-    and broadcast once its size is checked, so the event table is never shuffled."""
+    and small enough for Spark to broadcast, so the event table is not shuffled."""
     card = rate_card.select("source", "event_type", F.col("unit_cost").cast(MONEY).alias("priced_cost"))
     card = card.dropDuplicates(["source", "event_type"])
     return marketing.select(*PRICED_COLUMNS).join(
-        broadcast_if_small(card), ["source", "event_type"], "left"
+        card, ["source", "event_type"], "left"
     ).select(*PRICED_COLUMNS, "priced_cost")
 
 

@@ -111,9 +111,13 @@ def _unpivot(df: DataFrame, names: list[str]) -> DataFrame:
     return casted.unpivot([], names, "metric", "value")
 
 
-def reconcile_with_raw(raw: RawTables, kpis: DataFrame | None = None) -> DataFrame:
+def reconcile_with_raw(raw: RawTables, kpis: DataFrame | None = None,
+                       mart: dict[str, DataFrame] | None = None) -> DataFrame:
     """Twelve metrics counted in the raw tables and in the mart, side by side.
 
+    ``mart`` holds the stored tables by name, so that a stale or damaged mart shows;
+    without it the mart side is worked out anew from the raw tables.
+
     Raw stage metrics count distinct customers with a lead or stage row,
     unknown customers included; the mart counts customer records. Unknown
     customers and repeated records therefore show up as mismatches."""
@@ -139,15 +143,19 @@ def reconcile_with_raw(raw: RawTables, kpis: DataFrame | None = None) -> DataFra
         .unionByName(_unpivot(raw_stages, stage_names))
     )
 
-    daily = facts.fact_marketing_daily(raw.marketing)
+    mart = mart or {}
+    daily = mart["fact_marketing_daily"] if mart else facts.fact_marketing_daily(raw.marketing)
     mart_marketing = daily.agg(
         F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"),
         F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
         F.coalesce(F.sum("leads"), F.lit(0)).alias("lead_events"),
         F.coalesce(F.sum("cost"), F.lit(0).cast(MONEY)).alias("cost"),
     )
-    mart_customers = dimensions.dim_customer(raw.customers).agg(F.count(F.lit(1)).alias("customer_rows"))
-    if kpis is None:
+    customers = mart["dim_customer"] if mart else dimensions.dim_customer(raw.customers)
+    mart_customers = customers.agg(F.count(F.lit(1)).alias("customer_rows"))
+    if mart:
+        kpis = mart["funnel_kpis_daily"]
+    elif kpis is None:
         kpis = facts.funnel_kpis_daily(raw.customers, raw.marketing, raw.products)
     volume_names = ["leads"] + stage_names
     mart_funnel = kpis.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in volume_names])

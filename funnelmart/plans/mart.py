@@ -84,6 +84,12 @@ def build_mart(spark: SparkSession, raw: RawTables, mart_dir: str,
     return {name: written[name] for name in MART_TABLES}
 
 
+def open_mart(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]:
+    """The eight tables of a mart stored earlier, by name. Every KPI function works on
+    them without going back to the raw tables."""
+    return {name: store.read_parquet(spark, mart_table_path(mart_dir, name)) for name in MART_TABLES}
+
+
 def mart_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of each stored mart table."""
     return store.table_sizes(tables)

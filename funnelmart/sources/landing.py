@@ -17,8 +17,10 @@ they are not.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +45,13 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(F.col("file_name").contains(f"/{kind}/"))
 
 
+def _lines_for(lines: DataFrame, kind: str) -> DataFrame:
+    """Lines of files given as being of ``kind``, without those in another kind's folder."""
+    others = [F.col("file_name").contains(f"/{k}/") for k in RAW_SCHEMAS if k != kind]
+    foreign = reduce(or_, others) & ~F.col("file_name").contains(f"/{kind}/")
+    return lines.where(~foreign)
+
+
 def _parse_value(field: T.StructField, raw: Column) -> Column:
     if isinstance(field.dataType, T.TimestampType):
         return text.parse_timestamp(raw)
@@ -79,8 +88,13 @@ def parse_landing(lines: DataFrame, kind: str) -> DataFrame:
     Columns: ``line_id, file_name, line_no, role`` (header, data or empty),
     ``line`` (as received), the kind's typed columns and ``reason`` (NULL for an
     accepted data line, and for header and empty lines)."""
+    return parse_lines(lines_of_kind(lines, kind), kind)
+
+
+def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """:func:`parse_landing` for lines that are all of one kind, whatever their file's name."""
     schema = RAW_SCHEMAS[kind]
-    rows = lines_of_kind(lines, kind).select(
+    rows = lines.select(
         "line_id", "file_name", "line_no", "line", text.strip_line_end("line").alias("_text"))
     headers = rows.where(F.col("line_no") == 1).select(
         "file_name", text.split_fields(text.strip_bom("_text")).alias("_header"))
@@ -146,30 +160,45 @@ def load_report(lines: DataFrame) -> DataFrame:
                          "data_lines", "accepted", "rejected")
 
 
+def _landing_name(path: Column) -> Column:
+    """The path from its ``landing/`` folder on, or all of it where there is none."""
+    name = F.regexp_extract(path, rf"^.*/({LANDING_ROOT}/[^/]+/.*)$", 1)
+    return F.when(name == "", path).otherwise(name)
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
     """One row per text line of whole files (``path``, ``text``), numbered from 1,
     with ``file_name`` the path from its ``landing/`` folder on (the whole path
     when there is none). Files carry no line ids, so ``line_id`` is NULL."""
-    name = F.regexp_extract("path", rf"^.*/({LANDING_ROOT}/[^/]+/.*)$", 1)
-    file_name = F.when(name == "", F.col("path")).otherwise(name)
-    exploded = files.select(file_name.alias("file_name"),
+    exploded = files.select(_landing_name(F.col("path")).alias("file_name"),
                             F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     return exploded.select(F.lit(None).cast("bigint").alias("line_id"), "file_name",
                            (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the CSV files under ``path`` (any depth). Each file is read whole
-    (exports are a few hundred lines), so line numbers are exact."""
-    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
-    return lines_of_files(files)
+    """Lines of the CSV files under ``path`` (any depth), numbered from 1 in each file.
+
+    A large file is read in several blocks. Row ids rise by one from line to line
+    within a block, so a line's number is its distance from the block's first line
+    plus the lines of the blocks before."""
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+             .select(_landing_name(F.col("_metadata.file_path")).alias("file_name"),
+                     F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("above", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
+    return lines.join(blocks, ["path", "block"]).select(
+        F.lit(None).cast("bigint").alias("line_id"), "file_name",
+        (F.col("id") - F.col("first") + F.col("above") + 1).alias("line_no"), "line")
 
 
 def read_raw_csv(spark: SparkSession, path: str, kind: str) -> LoadResult:
     """Load the kind's CSV files under ``path`` into its raw schema: the same
-    header-driven parsing, acceptance rules and quarantine as landing lines."""
-    return split_load(parse_landing(read_csv_files(spark, path), kind), kind)
+    header-driven parsing, acceptance rules and quarantine as landing lines. Files need
+    no particular name; those in a folder named for another kind are left out."""
+    return split_load(parse_lines(_lines_for(read_csv_files(spark, path), kind), kind), kind)
 
 
 def normalize_timestamps(lines: DataFrame) -> DataFrame:

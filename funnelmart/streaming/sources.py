@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Files are read however late their date is. A query's checkpoint keeps the name of
+# every file it has read.
+OLDEST_FILE = "36500d"
+
+
 def event_stream(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet event files landing under ``path`` (any depth), read in arrival
     (modification time) order. The checkpoint of the query that reads this
     stream records which files were processed."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -26,6 +31,7 @@ def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", OLDEST_FILE)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(path)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
