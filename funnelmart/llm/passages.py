@@ -29,7 +29,9 @@ def chunks(text: Column) -> Column:
     hash of those that may be removed. Chunks of one line have no mark."""
 
     def cut(lines: Column, rolling: Column) -> Column:
-        here = lambda i: F.get(rolling, i)
+        def here(i: Column) -> Column:
+            return F.get(rolling, i)
+
         return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (
             (i > 1) & (i < F.size(lines) - 1) & (here(i) < here(i - 1)) & (here(i) < here(i + 1))))
 

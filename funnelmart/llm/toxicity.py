@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -190,8 +190,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text: str = "text", d
     return model
 
 
-def _telling(model: ToxicityModel):
-    """The most telling term of each toxic text. Words that toxic texts just happen
+def _telling(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The most telling terms of each toxic text, more than one if they tie. Words that toxic texts just happen
     to share, such as those of a text with many copies, are seldom the best one."""
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,9 +199,9 @@ def _telling(model: ToxicityModel):
             for _, part in slices(batch.column(0)):
                 rows, codes, terms = document_terms(part, model)
                 shares = np.fromiter((model.terms.get(t, 0.0) for t in terms), float, len(terms))[codes]
-                order = np.lexsort((codes, -shares, rows))
-                first = order[np.flatnonzero(np.diff(rows[order], prepend=-1))]
-                first = first[shares[first] > 0]
+                top = np.zeros(len(part))
+                np.maximum.at(top, rows, shares)
+                first = np.flatnonzero((shares > 0) & (shares == top[rows]))
                 yield pa.RecordBatch.from_arrays([pa.array([terms[c] for c in codes[first]], pa.string())], ["term"])
 
     return best
