@@ -8,7 +8,7 @@ its own partition with the same rows: the log is idempotent, and the stream's
 checkpoint makes the whole pipeline exactly-once.
 
 The current table holds, per key, the row of the newest batch that changed
-it. Readers compute that with one aggregation on the key (``max_by`` on the
+it, or the sum of all its rows where batches hold changes (``summed``). Readers compute that with one aggregation on the key (``max_by`` on the
 batch id, folded per task before the shuffle). So that reads do not grow with
 the number of batches, ``compact`` folds the log up to a batch into a
 snapshot; readers start from the newest snapshot and read only the log
@@ -18,7 +18,7 @@ been written completely, so a reader never starts from a half-written one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,24 +61,42 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(_log(path)))
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The last batch folded into a complete snapshot, or None. The index has
-    one row per compaction, so this reads a handful of rows."""
-    row = spark.read.schema(INDEX_SCHEMA).parquet(_index(path)).agg(F.max(UPTO)).first()
+def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """The last batch (at most ``upto``) folded into a complete snapshot, or None. The
+    index has one row per compaction, so this reads a handful of rows."""
+    index = spark.read.schema(INDEX_SCHEMA).parquet(_index(path))
+    if upto is not None:
+        index = index.where(F.col(UPTO) <= upto)
+    row = index.agg(F.max(UPTO)).first()
     return None if row is None else row[0]
 
 
+def snapshot_path(path: str, upto: int) -> str:
+    return f"{_snapshots(path)}/{UPTO}={upto}"
+
+
+def write_snapshot(rows: DataFrame, path: str, upto: int) -> None:
+    """Write a snapshot, then list it in the index. One that a stop left half written is
+    not listed, and the next attempt replaces it."""
+    rows.write.mode("overwrite").parquet(snapshot_path(path, upto))
+    rows.sparkSession.createDataFrame([(upto,)], INDEX_SCHEMA).write.mode("append").parquet(_index(path))
+
+
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    log = spark.read.schema(_with(schema, BATCH)).parquet(_log(path))
+    return log.where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 def _rows_through(spark: SparkSession, path: str, schema: T.StructType,
                   upto: int | None) -> DataFrame:
     """Every stored version of every key up to batch ``upto`` (all batches when
     None): the newest snapshot plus the log partitions after it. Filters on
     the partition columns prune folders before any file is opened."""
-    snap = latest_snapshot(spark, path)
+    snap = latest_snapshot(spark, path, upto)
     log = spark.read.schema(_with(schema, BATCH)).parquet(_log(path))
     if upto is not None:
         log = log.where(F.col(BATCH) <= upto)
-        if snap is not None and snap > upto:
-            snap = None
     if snap is None:
         return log
     start = (spark.read.schema(_with(schema, UPTO)).parquet(_snapshots(path))
@@ -87,27 +105,43 @@ def _rows_through(spark: SparkSession, path: str, schema: T.StructType,
     return start.unionByName(log.where(F.col(BATCH) > snap))
 
 
-def _newest_per_key(versions: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+def newest(versions: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the newest batch: for batches that hold new values."""
     values = [c for c in schema.fieldNames() if c not in keys]
-    newest = versions.groupBy(*keys).agg(
+    last = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def summed(versions: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of its rows: for batches that hold changes of counts."""
+    values = [c for c in schema.fieldNames() if c not in keys]
+    return versions.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+Fold = Callable[[DataFrame, T.StructType, Sequence[str]], DataFrame]
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 fold: Fold = newest) -> DataFrame:
+    """The table as of the last batch."""
+    return fold(_rows_through(spark, path, schema, None), schema, keys)
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str]) -> DataFrame:
-    """The table as of the last batch: per key, the row of the newest batch."""
-    return _newest_per_key(_rows_through(spark, path, schema, None), schema, keys)
+def read_before(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                batch_id: int, wanted: DataFrame) -> DataFrame:
+    """The rows of the keys in ``wanted`` as they were before batch ``batch_id``. Other
+    keys drop out before the aggregation."""
+    versions = _rows_through(spark, path, schema, batch_id - 1)
+    return newest(versions.join(wanted, list(keys), "left_semi"), schema, keys)
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-            upto: int) -> None:
-    """Fold the log up to batch ``upto`` into a snapshot, then list it in the
-    index. A batch already folded into a snapshot is left as it is, so a
-    replayed micro-batch that compacts again changes nothing."""
+            upto: int, fold: Fold = newest) -> None:
+    """Fold the log up to batch ``upto`` into a snapshot. A batch already folded into a
+    snapshot is left as it is, so a replayed micro-batch that compacts again changes
+    nothing."""
     done = latest_snapshot(spark, path)
     if done is not None and done >= upto:
         return
-    current = _newest_per_key(_rows_through(spark, path, schema, upto), schema, keys)
-    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/{UPTO}={upto}")
-    spark.createDataFrame([(upto,)], INDEX_SCHEMA).write.mode("append").parquet(_index(path))
+    write_snapshot(fold(_rows_through(spark, path, schema, upto), schema, keys), path, upto)

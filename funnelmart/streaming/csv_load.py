@@ -11,6 +11,7 @@ of adding to it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelmart.plans.loads import CLUSTER_BY, QUARANTINE_SCHEMA
 from funnelmart.schemas import RAW_SCHEMAS
 from funnelmart.sources import landing, store
-from funnelmart.streaming import upsert
 from funnelmart.streaming.rollups import AVAILABLE_NOW
 
 LOAD_BATCH = "load_batch"
@@ -42,19 +42,21 @@ def quarantine_schema() -> T.StructType:
 
 def load_batch(files: DataFrame, batch_id: int, kind: str, table_path: str, quarantine_path: str,
                cluster_by: tuple[str, ...]) -> None:
-    """Parse one micro-batch of files and append accepted rows and quarantine."""
+    """Parse one micro-batch of files and append accepted rows and quarantine. The parsed
+    lines are kept for the two writes, and parsed again where an executor is lost."""
     parsed = landing.parse_landing(landing.lines_of_files(files), kind).where(F.col("role") == landing.DATA)
-    parsed = upsert.stage_batch(parsed, f"{table_path.rstrip('/')}/_parsed", batch_id)
-    result = landing.split_load(parsed, kind)
-    accepted = result.accepted
-    if kind in CLUSTER_BY:
-        accepted = store.with_event_date(accepted).sortWithinPartitions(store.EVENT_DATE, *cluster_by)
-    accepted = accepted.withColumn(LOAD_BATCH, F.lit(batch_id).cast("bigint"))
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*_partitions(kind)).parquet(table_path))
-    quarantine = result.quarantine.withColumn(LOAD_BATCH, F.lit(batch_id).cast("bigint"))
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(LOAD_BATCH).parquet(quarantine_path))
+    parsed = parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        result = landing.split_load(parsed, kind)
+        accepted = result.accepted
+        if kind in CLUSTER_BY:
+            accepted = store.with_event_date(accepted).sortWithinPartitions(store.EVENT_DATE, *cluster_by)
+        for rows, path, parts in ((accepted, table_path, _partitions(kind)),
+                                  (result.quarantine, quarantine_path, [LOAD_BATCH])):
+            (rows.withColumn(LOAD_BATCH, F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    finally:
+        parsed.unpersist()
 
 
 def start_csv_load(files: DataFrame, kind: str, table_path: str, quarantine_path: str,

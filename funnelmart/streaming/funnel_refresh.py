@@ -8,288 +8,136 @@ its old cohort and put it into the new one, and touch nothing else.
 
 How it works:
 
-* One stateful operator per customer (``applyInPandasWithState``) keeps the
-  customer's number of records, first lead and first stage instants. The
-  customer table reaches it once, as a stream of (customer, records) rows, so
-  the state also knows who has no record (count 0, never counted). For every
-  customer a micro-batch changes, the operator emits the old and the new value;
-  customers the batch does not touch cost nothing. Before the shuffle into
-  the operator, each Arrow batch is folded to one row per customer, so a
-  customer with a large share of the rows does not land whole on one task.
-* Each micro-batch turns those pairs into per-cohort deltas (the new
-  contribution minus the old one, weighted by the number of records) and
-  writes them to ``deltas/batch=N``. A replayed batch rewrites the same file.
-* The roll-up table is partitioned by lead month and is small (one row per
-  cohort). Only months with a delta are rewritten, each as old rows plus
-  deltas; every month records the last batch it includes, so a replayed batch
-  never adds its deltas twice, even if it stopped half way through the
-  months.
-
-Work per micro-batch is proportional to the customers it changes, not to the
-number of customers. No watermark is used: a row counts however late it is.
+* One streaming aggregation per customer keeps the number of records, the first
+  lead and the first instant of each stage. The customer table reaches it once, as
+  a stream of (customer, records) rows. Each micro-batch emits the customers it
+  has rows of, and their values go to a change log
+  (:mod:`funnelmart.streaming.changelog`).
+* The same log gives those customers' values before the batch. New minus old
+  contributions, summed by cohort, are the batch's changes to the roll-up. They go
+  to a second log, and the roll-up is the sum of that log.
+
+Nothing stored is rewritten in place: a batch adds one partition to each log, and
+when it runs again after a stop it replaces just these. No watermark is used: a
+row counts however late it is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from funnelmart.functions.dates import date_key, utc_date
 from funnelmart.functions.keys import channel_key
 from funnelmart.operators.facts import lead_rows
-from funnelmart.schemas import STAGES
-from funnelmart.streaming import upsert
-from funnelmart.streaming.rollups import AVAILABLE_NOW
+from funnelmart.schemas import STAGE_VOLUMES, STAGES
+from funnelmart.streaming import changelog
+from funnelmart.streaming.rollups import AVAILABLE_NOW, DEFAULT_COMPACT_EVERY, PERSON_KEY
+from funnelmart.streaming.sources import event_stream
 
-COHORT = ("date_id", "campaign_id", "channel_id")
-VOLUMES = ("leads",) + tuple(s.volume for s in STAGES)
-STAGE_US = tuple(f"{s.name}_us" for s in STAGES)
-MONTH = "lead_month"
-THROUGH = "through_batch"
+COHORT = ["date_id", "campaign_id", "channel_id"]
+COUNTS = ["customers", "leads", *STAGE_VOLUMES]
+STAGE_TIMES = [f"{s.name}_ts" for s in STAGES]
 
-# Per-customer values, shared by the operator's input, state and output.
-VALUE_FIELDS = (
-    [T.StructField("n_records", T.LongType()), T.StructField("lead_us", T.LongType()),
-     T.StructField("lead_campaign", T.StringType()), T.StructField("lead_channel", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in STAGE_US]
-)
-VALUE_NAMES = [f.name for f in VALUE_FIELDS]
-STATE_SCHEMA = T.StructType(VALUE_FIELDS)
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.StringType())]
-    + [T.StructField(f"old_{f.name}", f.dataType) for f in VALUE_FIELDS]
-    + [T.StructField(f"new_{f.name}", f.dataType) for f in VALUE_FIELDS]
-)
-LONG_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields if f.dataType == T.LongType()]
 RECORDS_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("n_records", T.LongType()),
 ])
-DELTA_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in COHORT]
-    + [T.StructField("customers", T.LongType())]
-    + [T.StructField(v, T.LongType()) for v in VOLUMES]
+PERSON_SCHEMA = T.StructType(
+    [*RECORDS_SCHEMA.fields, T.StructField("lead_ts", T.TimestampType()),
+     T.StructField("campaign_id", T.StringType()), T.StructField("channel", T.StringType())]
+    + [T.StructField(c, T.TimestampType()) for c in STAGE_TIMES]
+)
+COHORT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in COHORT] + [T.StructField(c, T.LongType()) for c in COUNTS]
 )
-KPIS_SCHEMA = T.StructType([*DELTA_SCHEMA.fields, T.StructField(THROUGH, T.LongType()),
-                            T.StructField(MONTH, T.StringType())])
-
-
-def _root(path: str) -> str:
-    return path.rstrip("/")
-
-
-def records_path(root: str) -> str:
-    return f"{_root(root)}/records"
-
-
-def deltas_path(root: str, batch_id: int) -> str:
-    return f"{_root(root)}/deltas/batch={batch_id}"
-
-
-def kpis_path(root: str) -> str:
-    return f"{_root(root)}/kpis"
-
-
-# --- the per-customer stream -------------------------------------------------------
-
-def _micros(c: str):
-    return F.unix_micros(F.col(c))
-
-
-def customer_events(records: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
-    """Record counts, leads and product-stage events as one stream of
-    per-customer values (instants as epoch microseconds, NULL where a row says
-    nothing)."""
-    none_long, none_text = F.lit(None).cast("long"), F.lit(None).cast("string")
-    recs = records.select("customer_id", F.col("n_records").cast("long"), none_long.alias("lead_us"),
-                          none_text.alias("lead_campaign"), none_text.alias("lead_channel"),
-                          *[none_long.alias(c) for c in STAGE_US])
-    leads = lead_rows(marketing).select(
-        "customer_id", none_long.alias("n_records"), _micros("event_ts").alias("lead_us"),
-        F.col("campaign_id").alias("lead_campaign"), F.col("channel").alias("lead_channel"),
-        *[none_long.alias(c) for c in STAGE_US])
-    fam, typ = F.col("product_family"), F.col("event_type")
-    is_stage = F.lit(False)
-    for s in STAGES:
-        is_stage = is_stage | ((fam == s.product_family) & (typ == s.event_type))
-    stages = products.where(is_stage).select(
-        "customer_id", none_long.alias("n_records"), none_long.alias("lead_us"),
-        none_text.alias("lead_campaign"), none_text.alias("lead_channel"),
-        *[F.when((fam == s.product_family) & (typ == s.event_type), _micros("event_ts")).alias(c)
-          for s, c in zip(STAGES, STAGE_US)])
-    return recs.unionByName(leads).unionByName(stages)
-
-
-def fold_function(stage_columns: list[str], change_columns: list[str], long_columns: list[str]):
-    """The per-customer fold of :func:`customer_changes`.
-
-    It is built as a closure over plain values and imports what it needs
-    itself, so Spark ships it to the Python workers by value and the workers
-    need nothing from this package.
-
-    For one customer it folds the micro-batch's rows into the state and, when
-    the state changed, emits one row of (old values, new values). The first
-    lead is the smallest (instant, campaign, channel), with NULL text before
-    any text and text compared by code point as in Spark's struct ordering;
-    each stage keeps its earliest instant; the record count is taken as
-    given."""
-    def fold(key, batches, state):
-        import pandas as pd
-
-        def value(v):
-            return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-        def lead_key(ts, campaign, channel):
-            return (ts, (campaign is not None, campaign or ""), (channel is not None, channel or ""))
-
-        width = 4 + len(stage_columns)
-        old = [value(v) for v in state.get] if state.exists else [0] + [None] * (width - 1)
-        new = list(old)
-        for pdf in batches:
-            counts = pdf["n_records"].dropna()
-            if len(counts):
-                new[0] = int(counts.max())
-            leads = pdf[pdf["lead_us"].notna()]
-            for ts, campaign, channel in zip(leads["lead_us"], leads["lead_campaign"], leads["lead_channel"]):
-                candidate = (int(ts), value(campaign), value(channel))
-                if new[1] is None or lead_key(*candidate) < lead_key(new[1], new[2], new[3]):
-                    new[1], new[2], new[3] = candidate
-            for i, c in enumerate(stage_columns, start=4):
-                first = pdf[c].dropna()
-                if len(first):
-                    m = int(first.min())
-                    new[i] = m if new[i] is None else min(new[i], m)
-        if new != old:
-            state.update(tuple(new))
-            row = pd.DataFrame([[key[0], *old, *new]], columns=change_columns)
-            yield row.astype({c: "Int64" for c in long_columns})
 
-    return fold
 
+def _records(root: str) -> str:
+    return f"{root.rstrip('/')}/records"
 
-def prefold_function(stage_columns: list[str], columns: list[str], long_columns: list[str]):
-    """Map-side combine for :func:`customer_changes`: each Arrow batch of rows is
-    folded to one row per customer by the same rules as the state (largest
-    record count, smallest lead, earliest instant per stage). The rules are
-    minima and maxima, so folding early changes no result, and a customer
-    holding a large share of the rows sends one row per batch through the
-    shuffle instead of all of them. A streaming query has no stateless partial
-    aggregate of its own, hence pandas here. Built like :func:`fold_function`,
-    as a closure that imports what it needs."""
-    def prefold(batches):
-        import pandas as pd
 
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            work = pdf.assign(_g=pdf.groupby("customer_id", dropna=False, sort=False).ngroup().to_numpy())
-            rules = {"customer_id": "first", "n_records": "max", **{c: "min" for c in stage_columns}}
-            out = work.groupby("_g").agg(rules)
-            leads = work[work["lead_us"].notna()]
-            order = pd.DataFrame({
-                "_g": leads["_g"], "ts": leads["lead_us"],
-                "c_has": leads["lead_campaign"].notna(), "c": leads["lead_campaign"].fillna(""),
-                "h_has": leads["lead_channel"].notna(), "h": leads["lead_channel"].fillna(""),
-            }).sort_values(["ts", "c_has", "c", "h_has", "h"], kind="stable")
-            best = leads.loc[order.drop_duplicates("_g").index].set_index("_g")
-            out = out.join(best[["lead_us", "lead_campaign", "lead_channel"]])
-            out = out[columns].astype({c: "Int64" for c in long_columns})
-            for c in ("customer_id", "lead_campaign", "lead_channel"):
-                out[c] = out[c].astype(object).where(out[c].notna(), None)
-            yield out.reset_index(drop=True)
+def _people(root: str) -> str:
+    return f"{root.rstrip('/')}/people"
 
-    return prefold
 
+def _cohorts(root: str) -> str:
+    return f"{root.rstrip('/')}/cohorts"
 
-def customer_changes(events: DataFrame) -> DataFrame:
-    """Old and new per-customer values of every customer a micro-batch changes."""
-    fold = fold_function(list(STAGE_US), CHANGE_SCHEMA.fieldNames(), LONG_CHANGE_COLUMNS)
-    longs = [f.name for f in events.schema.fields if f.dataType == T.LongType()]
-    prefold = prefold_function(list(STAGE_US), events.schema.fieldNames(), longs)
-    return events.mapInPandas(prefold, events.schema).groupBy("customer_id").applyInPandasWithState(
-        fold, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
+def customer_values(records: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
+    """Records, first lead and first instant of each stage per customer. Events without a
+    customer id belong to nobody and are left out."""
+    reached = {c: (F.col("product_family") == s.product_family) & (F.col("event_type") == s.event_type)
+               for c, s in zip(STAGE_TIMES, STAGES, strict=True)}
+    leads = lead_rows(marketing).where("customer_id IS NOT NULL").select(
+        "customer_id", F.struct("event_ts", "campaign_id", "channel").alias("lead"))
+    stages = products.where(F.col("customer_id").isNotNull() & reduce(or_, reached.values())).select(
+        "customer_id", *[F.when(r, F.col("event_ts")).alias(c) for c, r in reached.items()])
+    rows = (records.unionByName(leads, allowMissingColumns=True)
+            .unionByName(stages, allowMissingColumns=True))
+    return rows.groupBy("customer_id").agg(
+        F.max("n_records").alias("n_records"), F.min("lead").alias("lead"),
+        *[F.min(c).alias(c) for c in STAGE_TIMES],
+    ).select("customer_id", "n_records", F.col("lead.event_ts").alias("lead_ts"), "lead.campaign_id",
+             "lead.channel", *STAGE_TIMES)
 
-# --- from changes to cohort deltas -----------------------------------------------
 
-def _contribution(changes: DataFrame, side: str, sign: int) -> DataFrame:
-    n = F.col(f"{side}_n_records") * F.lit(sign)
-    lead_ts = F.timestamp_micros(F.col(f"{side}_lead_us"))
-    has = [F.col(f"{side}_lead_us").isNotNull()] + [F.col(f"{side}_{c}").isNotNull() for c in STAGE_US]
-    return changes.where(F.col(f"{side}_n_records") != 0).select(
-        date_key(utc_date(lead_ts)).alias("date_id"),
-        F.col(f"{side}_lead_campaign").alias("campaign_id"),
-        channel_key(F.col(f"{side}_lead_channel")).alias("channel_id"),
+def _contribution(people: DataFrame, sign: int) -> DataFrame:
+    """What customers with a record add to (or take from) their cohort."""
+    n = F.col("n_records") * sign
+    return people.where("n_records IS NOT NULL").select(
+        date_key(utc_date("lead_ts")).alias("date_id"), "campaign_id", channel_key("channel").alias("channel_id"),
         n.alias("customers"),
-        *[F.when(h, n).otherwise(F.lit(0).cast("long")).alias(v) for h, v in zip(has, VOLUMES)],
-    )
-
-
-def cohort_deltas(changes: DataFrame) -> DataFrame:
-    """Per-cohort change of every count: new contributions minus old ones."""
-    both = _contribution(changes, "new", 1).unionByName(_contribution(changes, "old", -1))
-    return both.groupBy(*COHORT).agg(*[F.sum(c).alias(c) for c in ["customers", *VOLUMES]])
-
-
-def _month(date_id: str = "date_id"):
-    """``yyyyMM`` of a lead day key; NULL for the no-lead cohort."""
-    return F.substring(F.col(date_id), 1, 6)
-
+        *[F.when(F.col(c).isNotNull(), n).otherwise(0).alias(v)
+          for c, v in zip(["lead_ts", *STAGE_TIMES], COUNTS[1:], strict=True)])
 
-def apply_deltas(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Add one batch's deltas to the months they touch, unless a month already
-    includes this batch."""
-    deltas = upsert.read_table(spark, deltas_path(root, batch_id), DELTA_SCHEMA).withColumn(MONTH, _month())
-    months = upsert.touched_values(deltas, MONTH)
-    if not months:
-        return
-    current = upsert.read_table(spark, kpis_path(root), KPIS_SCHEMA).where(
-        upsert.partition_filter(MONTH, months))
-    done = upsert.touched_values(current.where(F.col(THROUGH) >= batch_id), MONTH)
-    todo = [m for m in months if m not in done]
-    if not todo:
-        return
-    in_todo = upsert.partition_filter(MONTH, todo)
-    merged = (
-        current.where(in_todo).select(MONTH, *DELTA_SCHEMA.fieldNames())
-        .unionByName(deltas.where(in_todo).select(MONTH, *DELTA_SCHEMA.fieldNames()))
-        .groupBy(MONTH, *COHORT)
-        .agg(*[F.sum(c).alias(c) for c in ["customers", *VOLUMES]])
-        .withColumn(THROUGH, F.lit(batch_id).cast("long"))
-    )
-    upsert.replace_partitions(merged.select(*KPIS_SCHEMA.fieldNames()), kpis_path(root), MONTH)
 
+def cohort_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Change of every count per cohort; cohorts in which nothing changed drop out."""
+    both = _contribution(new, 1).unionByName(_contribution(old, -1))
+    changes = both.groupBy(*COHORT).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return changes.where(reduce(or_, [F.col(c) != 0 for c in COUNTS]))
 
-def apply_batch(spark: SparkSession, changes: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's cohort deltas, then fold them into the roll-up."""
-    cohort_deltas(changes).write.mode("overwrite").parquet(deltas_path(root, batch_id))
-    apply_deltas(spark, root, batch_id)
 
+def apply_batch(values: DataFrame, root: str, batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    """Log one micro-batch's customers and the changes they make to the cohorts."""
+    spark = values.sparkSession
+    people, cohorts = _people(root), _cohorts(root)
+    changelog.append_batch(values.select(*PERSON_SCHEMA.fieldNames()), people, batch_id)
+    new = changelog.read_batch(spark, people, PERSON_SCHEMA, batch_id)
+    old = changelog.read_before(spark, people, PERSON_SCHEMA, PERSON_KEY, batch_id, new.select(*PERSON_KEY))
+    changelog.append_batch(cohort_changes(old, new), cohorts, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        changelog.compact(spark, people, PERSON_SCHEMA, PERSON_KEY, batch_id)
+        changelog.compact(spark, cohorts, COHORT_SCHEMA, COHORT, batch_id, changelog.summed)
 
-# --- running it ---------------------------------------------------------------------
 
 def start_funnel_refresh(customers: DataFrame, marketing: DataFrame, products: DataFrame,
-                         root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         root: str, checkpoint: str, trigger: dict | None = None,
+                         compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Start keeping the daily funnel roll-up under ``root`` current from streams
     of marketing and product rows; ``customers`` is the (batch) customer table.
 
-    The customer table is written once as record counts per customer under
-    ``root/records`` and read back as a stream, so its rows reach the
-    per-customer state exactly once, in the first micro-batch."""
+    The customer table is written once as record counts per customer and read back as a
+    stream, so that its rows count exactly once. The stream starts only after
+    that table is complete; one left half written by a stop is written anew."""
     spark = marketing.sparkSession
-    counts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_records"))
-    counts.write.mode("ignore").parquet(records_path(root))
-    upsert.ensure_table(spark, kpis_path(root), KPIS_SCHEMA, [MONTH])
-    records = spark.readStream.schema(RECORDS_SCHEMA).parquet(records_path(root))
-    changes = customer_changes(customer_events(records, marketing, products))
+    for path, schema in ((_records(root), RECORDS_SCHEMA), (_people(root), PERSON_SCHEMA), (_cohorts(root), COHORT_SCHEMA)):
+        changelog.ensure_log(spark, path, schema)
+    if changelog.latest_snapshot(spark, _records(root)) is None:
+        counts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_records"))
+        changelog.write_snapshot(counts, _records(root), 0)
+    records = event_stream(spark, changelog.snapshot_path(_records(root), 0), RECORDS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = upsert.stage_batch(batch, f"{_root(root)}/changes", batch_id)
-        apply_batch(spark, staged, root, batch_id)
+        apply_batch(batch, root, batch_id, compact_every)
 
-    writer = (changes.writeStream.outputMode("update").foreachBatch(handle)
+    writer = (customer_values(records, marketing, products).writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("funnel_refresh"))
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -297,5 +145,5 @@ def start_funnel_refresh(customers: DataFrame, marketing: DataFrame, products: D
 def read_funnel_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The refreshed roll-up with the columns of the batch ``funnel_kpis_daily``:
     cohorts that still hold customer records."""
-    kpis = upsert.read_table(spark, kpis_path(root), KPIS_SCHEMA)
-    return kpis.where(F.col("customers") > 0).select(*COHORT, *VOLUMES)
+    kpis = changelog.read_current(spark, _cohorts(root), COHORT_SCHEMA, COHORT, changelog.summed)
+    return kpis.where(F.col("customers") > 0).select(*COHORT, *COUNTS[1:])

@@ -177,35 +177,38 @@ def test_csv_files_load_once(spark, tmp_dir):
         ("landing/marketing_events/2026-01-03/m_000.csv", 3, "field count differs from header")]
 
 
-def test_prefold_keeps_the_fold_rules():
-    """The map-side combine gives, per customer, the largest record count, the
-    smallest (instant, campaign, channel) lead with NULL text first, and the
-    earliest instant per stage, NULL customers included."""
-    import pandas as pd
-
-    stages = list(funnel_refresh.STAGE_US)
-    columns = ["customer_id", "n_records", "lead_us", "lead_campaign", "lead_channel", *stages]
-    longs = [c for c in columns if c not in ("customer_id", "lead_campaign", "lead_channel")]
-    none = [None] * len(stages)
-    first_stage = [5] + [None] * (len(stages) - 1)
-    later_stage = [9] + [None] * (len(stages) - 1)
-    rows = [
-        ["A", 2, None, None, None, *none],
-        ["A", None, 10, "CMP2", "web", *none],
-        ["A", None, 10, "CMP1", "web", *none],
-        ["A", None, 10, "CMP1", None, *none],
-        ["A", None, 12, "CMP0", "app", *first_stage],
-        ["A", None, None, None, None, *later_stage],
-        [None, None, 7, "CMP3", "web", *none],
-        [None, None, 7, None, "web", *none],
-        ["B", None, None, None, None, *later_stage],
-    ]
-    pdf = pd.DataFrame(rows, columns=columns).astype({c: "Int64" for c in longs})
-    fold = funnel_refresh.prefold_function(stages, columns, longs)
-    out = pd.concat(list(fold(iter([pdf]))))
-    got = {r.customer_id: tuple(None if pd.isna(v) else v for v in r[1:]) for r in out.itertuples(index=False)}
-    assert got == {
-        "A": (2, 10, "CMP1", None, *first_stage),
-        None: (None, 7, None, "web", *none),
-        "B": (None, None, None, None, *later_stage),
-    }
+def _refresh(spark, tmp_dir, customers, **options):
+    funnel_refresh.start_funnel_refresh(
+        customers, event_stream(spark, f"{tmp_dir}/m", schemas.RAW_MARKETING_EVENTS, 1),
+        event_stream(spark, f"{tmp_dir}/p", schemas.RAW_PRODUCT_EVENTS, 1), f"{tmp_dir}/funnel", f"{tmp_dir}/ck", **options,
+    ).awaitTermination()
+
+
+def test_funnel_refresh_after_a_stop_while_customers_were_written(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/m")
+    os.makedirs(f"{tmp_dir}/p")
+    # What a stop leaves: folders without finished files, and no entry in the index.
+    os.makedirs(f"{tmp_dir}/funnel/records/snapshot/upto=0/_temporary")
+    os.makedirs(f"{tmp_dir}/funnel/records/snapshot_index/_temporary")
+    _arrive(marketing_df(spark), f"{tmp_dir}/m", "a")
+    _arrive(products_df(spark), f"{tmp_dir}/p", "a")
+    _refresh(spark, tmp_dir, customers_df(spark))
+    expected = facts.funnel_kpis_daily(customers_df(spark), marketing_df(spark), products_df(spark))
+    assert _rows(funnel_refresh.read_funnel_kpis(spark, f"{tmp_dir}/funnel")) == _rows(expected)
+
+
+def test_funnel_refresh_batch_applied_again_changes_nothing(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/m")
+    os.makedirs(f"{tmp_dir}/p")
+    root = f"{tmp_dir}/funnel"
+    for i, part in enumerate((MARKETING[:5], MARKETING[5:])):
+        _arrive(marketing_df(spark, part), f"{tmp_dir}/m", f"m{i}")
+        _arrive(products_df(spark, PRODUCTS[i::2]), f"{tmp_dir}/p", f"p{i}")
+        _refresh(spark, tmp_dir, customers_df(spark), compact_every=1)
+    expected = _rows(facts.funnel_kpis_daily(customers_df(spark), marketing_df(spark), products_df(spark)))
+    assert _rows(funnel_refresh.read_funnel_kpis(spark, root)) == expected
+    last = changelog.latest_snapshot(spark, f"{root}/people")
+    rows = changelog.read_batch(spark, f"{root}/people", funnel_refresh.PERSON_SCHEMA, last).collect()
+    again = spark.createDataFrame(rows, funnel_refresh.PERSON_SCHEMA)
+    funnel_refresh.apply_batch(again, root, last)
+    assert _rows(funnel_refresh.read_funnel_kpis(spark, root)) == expected
