@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.functions import keys
-from funnelmart.operators import audience, dimensions, facts, kpis, pricing, quality, reach
-from funnelmart.plans import loads, mart
+from funnelmart.operators import audience, dimensions, facts, journeys, kpis, pricing, quality, reach, repair
+from funnelmart.plans import history, loads, mart
 from funnelmart.session import new_work_dir
 from funnelmart.sources import landing, store
-from funnelmart.sources.tables import LANDING, RATE_CARD, RawTables, read_table
+from funnelmart.sources.tables import CUSTOMERS, LANDING, MARKETING, PRODUCTS, RATE_CARD, RawTables, read_table, table_path
 
 # Dashboard slice of ``filtered_overview``: two campaigns, two channels and the
 # last quarter of 2025 by first-lead day.
@@ -205,6 +205,22 @@ def daily_marketing_totals(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.daily_marketing_totals(facts.fact_marketing_daily(_raw(spark, folder).marketing))
 
 
+# --- customer journeys -------------------------------------------------------
+
+def funnel_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.funnel_paths(fact_funnel_customer(spark, folder))
+
+
+def lending_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return journeys.lending_by_campaign(raw.customers, raw.marketing, raw.products)
+
+
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return journeys.multi_touch_attribution(raw.customers, raw.marketing, raw.products)
+
+
 # --- quality checks --------------------------------------------------------
 
 def approvals_without_application(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,6 +341,12 @@ def load_product_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "product_events")
 
 
+def customer_history(spark: SparkSession, folder: str, target: str | None = None, load_id: int = 0) -> DataFrame:
+    """Brings the landed customer files into the history under ``target``, by default a new folder."""
+    return history.add_customer_files(
+        spark, _landing(spark, folder), target or new_work_dir(spark, "customer-history"), load_id)
+
+
 # --- stores and the mart -------------------------------------------------------
 
 def store_marketing_by_day(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -347,6 +369,23 @@ def build_mart(spark: SparkSession, folder: str, target: str | None = None) -> D
     return mart.mart_sizes(tables)
 
 
+def dashboard_from_stored_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stores the mart, opens it as a later session would and answers from it alone."""
+    path = target or new_work_dir(spark, "mart")
+    mart.build_mart(spark, _raw(spark, folder), path)
+    return kpis.dashboard(mart.open_mart(spark, path)["funnel_kpis_daily"])
+
+
+def standardise_raw_values(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the three raw tables with repaired category values under ``target``, by default
+    a new folder, and reports every value that isn't documented."""
+    raw = _raw(spark, folder)
+    path = target or new_work_dir(spark, "repaired")
+    for name, table in ((CUSTOMERS, raw.customers), (MARKETING, raw.marketing), (PRODUCTS, raw.products)):
+        store.replace_table(repair.repair_table(table, name), table_path(path, name))
+    return repair.unknown_values(raw)
+
+
 def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "mart")
     tables = mart.build_mart(spark, _raw(spark, folder), f"{work}/parquet")

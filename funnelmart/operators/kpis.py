@@ -21,6 +21,7 @@ from funnelmart.operators.facts import FACT_MARKETING_DAILY_SQL, FUNNEL_CTE_SQL,
 from funnelmart.schemas import MONEY, STAGES, STAGE_VOLUMES
 
 VOLUMES: tuple[str, ...] = ("leads",) + STAGE_VOLUMES
+RATES = ("lead_to_account_rate", "account_to_card_rate", "loan_approval_rate", "mortgage_approval_rate")
 
 
 def _sum0(c: str) -> Column:
@@ -98,6 +99,28 @@ def performance_by_channel(kpis: DataFrame) -> DataFrame:
     return performance(kpis, ["channel_id"])
 
 
+def dashboard(kpis: DataFrame) -> DataFrame:
+    """The overview and the views by campaign and by channel in one table; ``item`` is the
+    campaign or channel."""
+    def view(name: str, item: Column, by: Sequence[str] = ()) -> DataFrame:
+        return performance(kpis, by).select(F.lit(name).alias("view_name"), item.alias("item"),
+                                            *VOLUMES, *RATES)
+
+    return (view("overview", F.lit(None).cast("string"))
+            .unionByName(view("campaign", F.col("campaign_id"), ["campaign_id"]))
+            .unionByName(view("channel", F.col("channel_id"), ["channel_id"])))
+
+
+def campaign_results(marketing_daily: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Per campaign, what it cost and every funnel volume of the customers it won.
+    Customers without a lead form the row without a campaign."""
+    spend = marketing_daily.select("campaign_id", "impressions", "clicks", F.col("leads").alias("lead_events"), "cost")
+    both = spend.unionByName(kpis.select("campaign_id", *VOLUMES), allowMissingColumns=True)
+    return both.groupBy("campaign_id").agg(
+        *[_sum0(c).alias(c) for c in ("impressions", "clicks", "lead_events")],
+        F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY).alias("cost"), *[_sum0(v).alias(v) for v in VOLUMES])
+
+
 def campaign_channel_performance(kpis: DataFrame) -> DataFrame:
     return performance(kpis, ["campaign_id", "channel_id"])
 
@@ -382,6 +405,18 @@ FROM (SELECT {_SUMS_SQL} FROM kpis)""")
 PERFORMANCE_BY_CAMPAIGN_SQL = _performance_sql("campaign_id")
 PERFORMANCE_BY_CHANNEL_SQL = _performance_sql("channel_id")
 CAMPAIGN_CHANNEL_PERFORMANCE_SQL = _performance_sql("campaign_id, channel_id")
+DASHBOARD_SQL = f"""
+SELECT 'overview' AS view_name, NULL::VARCHAR AS item, * FROM ({_performance_sql("")})
+UNION ALL SELECT 'campaign', * FROM ({PERFORMANCE_BY_CAMPAIGN_SQL})
+UNION ALL SELECT 'channel', * FROM ({PERFORMANCE_BY_CHANNEL_SQL})"""
+CAMPAIGN_RESULTS_SQL = f"""
+WITH {FUNNEL_KPIS_CTE_SQL},
+spend AS (SELECT campaign_id, impressions, clicks, leads AS lead_events, cost FROM ({FACT_MARKETING_DAILY_SQL}))
+SELECT campaign_id, {", ".join(f"coalesce(sum({c}), 0)::BIGINT AS {c}" for c in ("impressions", "clicks", "lead_events"))},
+       coalesce(sum(cost), 0)::DECIMAL(38,9) AS cost,
+       {", ".join(f"coalesce(sum({v}), 0)::BIGINT AS {v}" for v in VOLUMES)}
+FROM (SELECT * FROM spend UNION ALL BY NAME SELECT campaign_id, {", ".join(VOLUMES)} FROM kpis) GROUP BY campaign_id
+"""
 FILTERED_OVERVIEW_SQL = _performance_sql(
     "", "WHERE campaign_id IN ('CMP02', 'CMP12') AND channel_id IN ('ch_web', 'ch_app') "
         "AND date_id BETWEEN '20251001' AND '20251231'")

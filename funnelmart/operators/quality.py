@@ -8,6 +8,8 @@ rows never reaches a join or a shuffle as more than one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,6 +174,34 @@ def reconcile_with_raw(raw: RawTables, kpis: DataFrame | None = None,
     )
 
 
+def _differences(name: str, stored: DataFrame, fresh: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Metrics of a group that differ between the stored and the fresh table. Both sides go
+    through one aggregation, so groups without keys are compared like any other."""
+    keys = ["date_id", "campaign_id", "channel_id"]
+    sides = (stored.select(*keys, *metrics, F.lit(True).alias("stored"))
+             .unionByName(fresh.select(*keys, *metrics, F.lit(False).alias("stored"))))
+
+    def total(metric: str, side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col(metric))), F.lit(0)).cast(MONEY)
+
+    is_stored = F.col("stored")
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), total(m, is_stored).alias("stored_value"),
+                               total(m, ~is_stored).alias("raw_value")) for m in metrics])
+    compared = sides.groupBy(*keys).agg(pairs.alias("pairs")).select(*keys, F.inline("pairs"))
+    return compared.where("stored_value <> raw_value").select(F.lit(name).alias("table_name"), "*")
+
+
+def audit_mart(mart: dict[str, DataFrame], raw: RawTables) -> DataFrame:
+    """Every figure of the stored daily tables that the raw tables no longer bear out, after
+    late rows or damage. A group missing on one side counts as 0 there."""
+    daily, kpis = "fact_marketing_daily", "funnel_kpis_daily"
+    return _differences(
+        daily, mart[daily], facts.fact_marketing_daily(raw.marketing), ("impressions", "clicks", "leads", "cost"),
+    ).unionByName(_differences(
+        kpis, mart[kpis], facts.funnel_kpis_daily(raw.customers, raw.marketing, raw.products),
+        ("leads", *[s.volume for s in STAGES])))
+
+
 def required_field_check(raw: RawTables) -> DataFrame:
     """NULL count of every required column of the three raw tables."""
     tables = {CUSTOMERS: raw.customers, MARKETING: raw.marketing, PRODUCTS: raw.products}

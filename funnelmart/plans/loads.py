@@ -1,8 +1,8 @@
 """Loading landing files into the raw layer.
 
-One pass parses the kind's lines; the parsed data lines are kept on executor
-disk (recomputed from the landing lines if an executor is lost) so the typed
-table and the quarantine are written from the same parse. Both writes replace
+One pass parses the kind's lines and writes the parsed data lines to the shared
+work folder, so the typed table and the quarantine are written from the same
+parse and a lost executor costs none of it. Both writes replace
 their previous output, so a rerun after a stop gives the same tables, never
 doubled rows.
 """
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelmart.schemas import RAW_SCHEMAS
+from funnelmart.session import new_work_dir
 from funnelmart.sources import landing, store
 
 # In-day clustering of the stored event tables, by kind.
@@ -67,12 +67,22 @@ def load_csv(spark: SparkSession, lines: DataFrame, kind: str, table_path: str,
     """Parse the kind's landing files, write the typed raw table and the
     quarantine, and return both read back."""
     parsed = landing.parse_landing(lines, kind).where(F.col("role") == landing.DATA)
-    parsed = parsed.persist(StorageLevel.DISK_ONLY)
-    try:
-        result = landing.split_load(parsed, kind)
-        write_raw(result.accepted, kind, table_path)
-        store.replace_table(result.quarantine, quarantine_path)
-    finally:
-        parsed.unpersist()
+    return store_load(parsed, kind, table_path, quarantine_path)
+
+
+def store_load(parsed: DataFrame, kind: str, table_path: str, quarantine_path: str) -> LoadedTable:
+    """Write parsed data lines as the typed raw table and the quarantine."""
+    spark = parsed.sparkSession
+    work = new_work_dir(spark, "parsed-lines")
+    store.replace_table(parsed, work)
+    result = landing.split_load(store.stored(parsed, work), kind)
+    write_raw(result.accepted, kind, table_path)
+    store.replace_table(result.quarantine, quarantine_path)
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
     return LoadedTable(read_raw(spark, kind, table_path), quarantine)
+
+
+def load_files(spark: SparkSession, path: str, kind: str, table_path: str, quarantine_path: str) -> LoadedTable:
+    """:func:`load_csv` for the CSV files of one kind under ``path``, whatever their names."""
+    parsed = landing.parse_files(spark, path, kind).where(F.col("role") == landing.DATA)
+    return store_load(parsed, kind, table_path, quarantine_path)

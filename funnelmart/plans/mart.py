@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.operators import dimensions, facts, quality
+from funnelmart.plans import loads
 from funnelmart.sources import store
 from funnelmart.sources.tables import RawTables
 
@@ -90,6 +91,17 @@ def open_mart(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]:
     return {name: store.read_parquet(spark, mart_table_path(mart_dir, name)) for name in MART_TABLES}
 
 
+def mart_from_files(spark: SparkSession, files: dict[str, str], target: str) -> dict[str, DataFrame]:
+    """From one CSV export per raw table (a path for each kind) to the finished mart.
+
+    The typed raw tables go under ``target``/raw, rejected lines under
+    ``target``/quarantine and the mart under ``target``/mart."""
+    loaded = {kind: loads.load_files(spark, path, kind, f"{target}/raw/{kind}", f"{target}/quarantine/{kind}").table
+              for kind, path in files.items()}
+    raw = RawTables(loaded["customers"], loaded["marketing_events"], loaded["product_events"])
+    return build_mart(spark, raw, f"{target}/mart")
+
+
 def mart_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of each stored mart table."""
     return store.table_sizes(tables)

@@ -94,6 +94,13 @@ def parse_landing(lines: DataFrame, kind: str) -> DataFrame:
 def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     """:func:`parse_landing` for lines that are all of one kind, whatever their file's name."""
     schema = RAW_SCHEMAS[kind]
+    parsed = _parsed(lines, schema.fields).withColumn("reason", F.when(F.col("role") == DATA, _reason(schema)))
+    return parsed.select("line_id", "file_name", "line_no", "role", "line", *schema.fieldNames(), "reason")
+
+
+def _parsed(lines: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Lines with their role and, for data lines, the value of each field as written
+    (``_raw_<name>``) and parsed. One scan reads the headers and one the lines."""
     rows = lines.select(
         "line_id", "file_name", "line_no", "line", text.strip_line_end("line").alias("_text"))
     headers = rows.where(F.col("line_no") == 1).select(
@@ -101,24 +108,12 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     role = (F.when(F.col("line_no") == 1, F.lit(HEADER))
             .when(F.col("_text") == "", F.lit(EMPTY))
             .otherwise(F.lit(DATA)))
-    body = rows.select("*", role.alias("role"))
-    data = body.where(F.col("role") == DATA).join(headers, "file_name", "left")
-    data = data.select("*", text.split_fields("_text").alias("_fields"))
-    raw_values = [
+    data = rows.select("*", role.alias("role")).join(headers, "file_name", "left")
+    data = data.select("*", F.when(F.col("role") == DATA, text.split_fields("_text")).alias("_fields"))
+    data = data.select("*", *[
         F.get(F.col("_fields"), F.array_position(F.col("_header"), f.name) - 1).alias(f"_raw_{f.name}")
-        for f in schema.fields
-    ]
-    data = data.select("*", *raw_values)
-    data = data.select("*", *[_parse_value(f, F.col(f"_raw_{f.name}")).alias(f.name)
-                              for f in schema.fields])
-    data = data.select("*", _reason(schema).alias("reason"))
-    keep = ["line_id", "file_name", "line_no", "role", "line", *[f.name for f in schema.fields], "reason"]
-    others = body.where(F.col("role") != DATA).select(
-        "line_id", "file_name", "line_no", "role", "line",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-        F.lit(None).cast("string").alias("reason"),
-    )
-    return data.select(*keep).unionByName(others)
+        for f in fields])
+    return data.select("*", *[_parse_value(f, F.col(f"_raw_{f.name}")).alias(f.name) for f in fields])
 
 
 @dataclass(frozen=True)
@@ -143,13 +138,10 @@ def split_load(parsed: DataFrame, kind: str) -> LoadResult:
 def load_report(lines: DataFrame) -> DataFrame:
     """Per landing file: its kind, data lines, and how many were accepted or
     rejected (accepted + rejected = data_lines)."""
-    parts = []
-    for kind in RAW_SCHEMAS:
-        parsed = parse_landing(lines, kind).select("file_name", "role", "reason")
-        parts.append(parsed)
-    every = parts[0]
-    for p in parts[1:]:
-        every = every.unionByName(p)
+    of_kind = {k: F.col("file_name").contains(f"/{k}/") for k in RAW_SCHEMAS}
+    fields = {f.name: f for schema in RAW_SCHEMAS.values() for f in schema.fields}
+    reason = F.coalesce(*[F.when(here, _reason(RAW_SCHEMAS[k])) for k, here in of_kind.items()])
+    every = _parsed(lines.where(reduce(or_, of_kind.values())), list(fields.values())).withColumn("reason", reason)
     is_data = F.col("role") == DATA
     report = every.groupBy("file_name").agg(
         F.count_if(is_data).alias("data_lines"),
@@ -194,11 +186,16 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
         (F.col("id") - F.col("first") + F.col("above") + 1).alias("line_no"), "line")
 
 
+def parse_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """:func:`parse_lines` for the kind's CSV files under ``path``. Files need no
+    particular name; those in a folder named for another kind are left out."""
+    return parse_lines(_lines_for(read_csv_files(spark, path), kind), kind)
+
+
 def read_raw_csv(spark: SparkSession, path: str, kind: str) -> LoadResult:
     """Load the kind's CSV files under ``path`` into its raw schema: the same
-    header-driven parsing, acceptance rules and quarantine as landing lines. Files need
-    no particular name; those in a folder named for another kind are left out."""
-    return split_load(parse_lines(_lines_for(read_csv_files(spark, path), kind), kind), kind)
+    header-driven parsing, acceptance rules and quarantine as landing lines."""
+    return split_load(parse_files(spark, path, kind), kind)
 
 
 def normalize_timestamps(lines: DataFrame) -> DataFrame:

@@ -88,6 +88,11 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return log.where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
+def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of every batch."""
+    return spark.read.schema(_with(schema, BATCH)).parquet(_log(path)).drop(BATCH)
+
+
 def _rows_through(spark: SparkSession, path: str, schema: T.StructType,
                   upto: int | None) -> DataFrame:
     """Every stored version of every key up to batch ``upto`` (all batches when

@@ -8,8 +8,8 @@ import pytest
 from conftest import assert_same, data_dir
 
 from funnelmart import jobs
-from funnelmart.operators import audience, dimensions, facts, kpis, pricing, quality
-from funnelmart.plans import mart
+from funnelmart.operators import audience, dimensions, facts, journeys, kpis, pricing, quality, repair
+from funnelmart.plans import history, mart
 from funnelmart.sources import landing, store
 
 CASES = {
@@ -80,12 +80,18 @@ CASES = {
     "store_product_by_day": (jobs.store_product_by_day, store.STORE_PRODUCT_BY_DAY_SQL),
     "build_mart": (jobs.build_mart, mart.MART_SIZES_SQL),
     "export_mart_csv": (jobs.export_mart_csv, mart.MART_SIZES_SQL),
+    "dashboard_from_stored_mart": (jobs.dashboard_from_stored_mart, kpis.DASHBOARD_SQL),
+    "customer_history": (jobs.customer_history, history.CUSTOMER_HISTORY_SQL),
+    "standardise_raw_values": (jobs.standardise_raw_values, repair.UNKNOWN_VALUES_SQL),
+    "funnel_paths": (jobs.funnel_paths, journeys.FUNNEL_PATHS_SQL),
+    "lending_by_campaign": (jobs.lending_by_campaign, journeys.LENDING_BY_CAMPAIGN_SQL),
+    "multi_touch_attribution": (jobs.multi_touch_attribution, journeys.MULTI_TOUCH_ATTRIBUTION_SQL),
 }
 
 # Jobs that write tables run once, on sf0.01; the read-only ones also run on
 # the tables with nulls and repeats.
 WRITES = {"load_customers_csv", "load_marketing_csv", "load_product_csv", "store_marketing_by_day",
-          "store_product_by_day", "build_mart", "export_mart_csv"}
+          "store_product_by_day", "build_mart", "export_mart_csv", "dashboard_from_stored_mart"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
