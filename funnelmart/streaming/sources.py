@@ -23,7 +23,7 @@ def event_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Whole landing files as they arrive: one row per file with ``path`` and its
     text. CSV exports are a few hundred lines each, so a file is one small row;
     the file path is what makes every file load exactly once."""
