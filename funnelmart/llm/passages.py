@@ -1,10 +1,11 @@
 """Removing passages that repeat across documents.
 
 A text is a row of lines; a long line counts as one line for each of its sentences.
-Hashes rolling over two lines choose where chunks begin: wherever a hash is lower than
-the one before and after it. The choice depends on nearby lines only, so a passage is
-cut alike wherever it stands. Of chunks found more than once in the whole table the
-first one stays and the others go, after their bytes have been compared."""
+For every line, the shortest passage worth removing that begins with it and the shortest
+that ends with it are looked up in the whole table. Together these cover every longer
+passage from its first line to its last, wherever it stands. Of equal passages the first
+one stays and the lines of the others go, after their bytes have been compared. A line
+that goes therefore always stands once more, further ahead."""
 
 from __future__ import annotations
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from funnelmart.llm.common import read_table, written
 
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
-LEAST_BYTES = 60   # shorter chunks stay: stock phrases are no copied passages
+LEAST_BYTES = 60   # shorter passages stay: stock phrases are no copied passages
+LONG_LINE = 50     # words; a line with more is a passage by itself, others only together
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -24,54 +26,81 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def chunks(text: Column) -> Column:
-    """array of struct(body, mark): the chunks in order, which make up the text, and the
-    hash of those that may be removed. Chunks of one line have no mark."""
+def split_lines(text: Column) -> Column:
+    return F.filter(F.split(text, LINE_END), lambda line: line != "")
 
-    def cut(lines: Column, rolling: Column) -> Column:
-        def here(i: Column) -> Column:
-            return F.get(rolling, i)
 
-        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (
-            (i > 1) & (i < F.size(lines) - 1) & (here(i) < here(i - 1)) & (here(i) < here(i + 1))))
+def _weight(line: Column) -> Column:
+    """Lines that weigh ``LEAST_BYTES`` together are a passage; one line weighs less, unless it is long."""
+    size = F.octet_length(line)
+    return (F.when(size < LEAST_BYTES, size)
+            .when((size > 2 * LONG_LINE) & (F.size(F.split(F.trim(line), r"\s+")) > LONG_LINE), LEAST_BYTES).otherwise(LEAST_BYTES - 1))
 
-    def join(lines: Column, starts: Column) -> Column:
-        def one(start: Column, k: Column) -> Column:
-            n = F.coalesce(F.get(starts, k + 1), F.size(lines)) - start
-            return _let(F.array_join(F.slice(lines, start + 1, n), ""), lambda body: F.struct(
-                body.alias("body"), F.when((n > 1) & (F.octet_length(body) >= LEAST_BYTES), F.xxhash64(body)).alias("mark")))
-        return F.transform(starts, one)
 
-    return _let(F.split(text, LINE_END), lambda lines: _let(
-        F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _let(
-            F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h)), lambda rolling: _let(
-                cut(lines, rolling), lambda starts: join(lines, starts)))))
+def _reach(weights: Column) -> Column:
+    """For each line the number of lines in the shortest passage that begins with it, null if the text ends before."""
+
+    def count(weight: Column, i: Column) -> Column:
+        two = weight + F.get(weights, i + 1)
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("weight"))
+        # A line has a byte at least, so no passage needs more lines than bytes.
+        more = F.aggregate(F.slice(weights, i + 1, LEAST_BYTES), start, lambda sum_, w: F.when(sum_["weight"] >= LEAST_BYTES, sum_).otherwise(
+            F.struct((sum_["n"] + 1).alias("n"), (sum_["weight"] + w).alias("weight"))), lambda sum_: F.when(sum_["weight"] >= LEAST_BYTES, sum_["n"]))
+        return (F.when(weight >= LEAST_BYTES, 1).when(two >= LEAST_BYTES, 2)
+                .when(two + F.get(weights, i + 2) >= LEAST_BYTES, 3).otherwise(more))
+
+    return F.transform(weights, count)
+
+
+def shortest_passages(text: Column) -> Column:
+    """array of struct(start, n, mark): first line, number of lines and hash of the
+    shortest passages that begin or end with each line."""
+
+    def places(ahead: Column, back: Column) -> Column:
+        begun = F.transform(ahead, lambda n, i: F.struct(i.alias("start"), n.alias("n")))
+        ended = F.transform(back, lambda n, i: F.struct((i - n + 1).alias("start"), n.alias("n")))
+        return F.concat(F.filter(begun, lambda p: p["n"].isNotNull()),
+                        F.filter(ended, lambda p: p["n"].isNotNull() & (F.get(ahead, p["start"]) != p["n"])))
+
+    def marked(lines: Column, found: Column) -> Column:
+        return _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: F.transform(found, lambda p: F.struct(
+            p["start"].alias("start"), p["n"].alias("n"), F.xxhash64(F.slice(hashes, p["start"] + 1, p["n"])).alias("mark"))))
+
+    return _let(split_lines(text), lambda lines: _let(F.transform(lines, _weight), lambda weights: _let(
+        _reach(weights), lambda ahead: _let(F.reverse(_let(F.reverse(weights), _reach)), lambda back: _let(
+            places(ahead, back), lambda found: marked(lines, found))))))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """row (the given columns as a struct), kept (the text that stays) and n_removed, the
-    number of chunks taken out.
+    number of lines taken out.
 
-    The first place of a chunk is that with the smallest id. Equal rows count as one
+    The first place of a passage is that with the smallest id. Equal rows count as one
     document and are all treated alike. Null texts stay null."""
     keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(f"row.{doc_id}", f"row.{text}"))
     body = F.col(f"row.{text}")
-    places = written(
-        keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.posexplode(F.transform(chunks(body), lambda c: c["mark"])).alias("at", "mark"))
-        .where("mark IS NOT NULL"), "passage-places")
-    first = (places.groupBy("mark").agg(F.min(F.struct("id", "key", "at")).alias("first"), F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
-             .where("n > 1").select("mark", "first"))
-    # What each document has of repeated chunks: those to remove and those that stay.
-    known = (places.join(first, "mark")
-             .select("key", F.struct("at", "mark", ((F.col("key") != F.col("first.key")) | (F.col("at") != F.col("first.at"))).alias("again")).alias("found"))
+    places = written(keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.inline(shortest_passages(body))), "passage-places")
+    shared = places.groupBy("mark").count().where("count > 1").select("mark")
+    repeated = written(places.join(shared, "mark"), "passage-repeats")
+    first = repeated.groupBy("mark").agg(F.min(F.struct("id", "key", "start")).alias("first"))
+    # What each document has of repeated passages: those to remove and those that stay.
+    known = (repeated.join(first, "mark")
+             .select("key", F.struct("start", "n", "mark", ((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))).alias("again")).alias("found"))
              .groupBy("key").agg(F.collect_set("found").alias("found")))
     joined = written(keyed.join(known, "key", "left").drop("key"), "passage-documents")
-    # Hashes shared by different texts: none to be expected below billions of chunks.
-    bytes_of = joined.where("found IS NOT NULL").select(F.explode(_let(chunks(body), lambda c: F.transform("found", lambda f: F.get(c, f["at"])))).alias("chunk"))
-    clashes = [r.mark for r in bytes_of.groupBy("chunk.mark").agg(F.min("chunk.body").alias("a"), F.max("chunk.body").alias("b")).where("a <> b").select("mark").collect()]
-    gone = F.transform(F.filter("found", lambda f: f["again"] & ~f["mark"].isin(clashes)), lambda f: f["at"])
-    kept = _let(gone, lambda g: F.array_join(F.transform(F.filter(chunks(body), lambda c, i: ~F.array_contains(g, i)), lambda c: c["body"]), ""))
-    return joined.select("row", F.when(F.col("found").isNull(), body).otherwise(kept).alias("kept"), F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"))
+    # Hashes shared by different texts: none to be expected below billions of passages.
+    bytes_of = joined.where("found IS NOT NULL").select(F.inline(_let(split_lines(body), lambda lines: F.transform("found", lambda f: F.struct(
+        f["mark"].alias("mark"), F.array_join(F.slice(lines, f["start"] + 1, f["n"]), "").alias("body"))))))
+    clashes = [r.mark for r in bytes_of.groupBy("mark").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("mark").collect()]
+    again = F.filter("found", lambda f: f["again"] & ~f["mark"].isin(clashes))
+    gone = F.flatten(F.transform(again, lambda f: F.sequence(f["start"], f["start"] + f["n"] - 1)))
+
+    def rest(lines: Column) -> Column:
+        return _let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda stay: F.struct(
+            F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "").alias("kept"), (F.size(lines) - F.size(stay)).alias("n_removed")))
+
+    cut = joined.select("row", F.when(F.col("found").isNotNull(), _let(split_lines(body), rest)).alias("cut"))
+    return cut.select("row", F.when(F.col("cut").isNull(), body).otherwise(F.col("cut.kept")).alias("kept"), F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
