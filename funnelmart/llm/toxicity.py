@@ -52,7 +52,13 @@ class ToxicityModel:
     base: float = 0.0
 
     def restore(self, word: str) -> list[str]:
-        """The plain words that a written token stands for."""
+        """The plain words that a written token stands for. One-character words in a row,
+        joined by spaces, may be one word or several: both readings count."""
+        if " " in word:
+            letters = word.replace(" ", "")
+            if not any(c.isalpha() for c in letters):
+                return []
+            return [*self.restore(letters), *WORD.findall(self.decode(letters.strip(EDGES).rstrip("!"), breaks=True))]
         if SPACED.fullmatch(word):
             word = re.sub(r"[-._*~/]", "", word)
         core = word.strip(EDGES).rstrip("!")
@@ -60,16 +66,23 @@ class ToxicityModel:
             return [self.decode(core)]
         return WORD.findall(word)
 
-    def decode(self, word: str) -> str:
-        """The most likely reading of a disguised word under the character model."""
+    def decode(self, word: str, breaks: bool = False) -> str:
+        """The most likely reading of a disguised word under the character model. With
+        ``breaks`` a word may end after every character."""
         lattice: list[list[str]] = []
         for run in re.finditer(r"(.)\1*", word):
             sign, n = run[1], len(run[0])
             letters = READINGS.get(sign, sign)
-            lattice += [[x for c in letters for x in (c, c + c)]] if n > 2 else [list(letters)] * n
-        paths = {(0, 0): (0.0, "")}
+            if n > 2:
+                forms = ("{0}", "{0}{0}", "{0} {0}", "{0}{0} {0}", "{0} {0}{0}") if breaks else ("{0}", "{0}{0}")
+                steps = [[form.format(c) for c in letters for form in forms]]
+            else:
+                steps = [list(letters)] * n
+            lattice += [step + [x + " " for x in step] for step in steps] if breaks else steps
+        # Each path is its cost and its last letters, linked to those before.
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for step in [*lattice, [" "]]:
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
+            ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, read) in paths.items():
                 for letters in step:
                     x, y, total = a, b, cost
@@ -78,9 +91,13 @@ class ToxicityModel:
                         total -= self.trigrams[x, y, k]
                         x, y = y, k
                     if (x, y) not in ahead or total < ahead[x, y][0]:
-                        ahead[x, y] = (total, read + letters)
+                        ahead[x, y] = (total, (read, letters))
             paths = ahead
-        return min(paths.values())[1].strip()
+        read, parts = min(paths.values(), key=lambda path: path[0])[1], []
+        while read:
+            read, letters = read
+            parts.append(letters)
+        return "".join(reversed(parts)).strip()
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text the highest share of toxic documents among its terms."""
@@ -99,12 +116,12 @@ def document_terms(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, n
     """Distinct terms of each text: restored words and, marked by a dash, their
     beginnings. Returns rows, codes and the terms by code."""
     rows, codes, words = split_words(pc.utf8_lower(texts))
-    single = np.fromiter((len(w) == 1 for w in words), bool, len(words))[codes] if len(codes) else np.zeros(0, bool)
+    single = np.fromiter((len(w.strip(EDGES + "!") or w) == 1 for w in words), bool, len(words))[codes] if len(codes) else np.zeros(0, bool)
     edge = np.flatnonzero(np.diff(np.concatenate(([0], single, [0])).astype(int)) | np.concatenate(([0], np.diff(rows) != 0, [0]))[:len(single) + 1] if len(single) else np.zeros(1, int))
     spelled: list[tuple[int, str]] = []
     for a, b in zip(edge[:-1], edge[1:], strict=True):
         if b - a > 2 and single[a]:
-            spelled.append((int(rows[a]), "".join(words[c] for c in codes[a:b])))
+            spelled.append((int(rows[a]), " ".join(words[c] for c in codes[a:b])))
     at = {w: k for k, w in enumerate(words)}
     for _, w in spelled:
         at.setdefault(w, len(at))
