@@ -9,7 +9,6 @@ of a known insult count too."""
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -39,6 +38,7 @@ STEMS = range(4, 8)     # letters of a word's beginning that are scored beside t
 
 SAMPLE = 20_000         # labelled documents of each label that training reads, about
 SURENESS = 3.5          # standard errors taken off a term's share of toxic documents
+FEWEST = 3              # toxic documents that hold a term worth learning
 THRESHOLD = 0.3
 
 
@@ -193,15 +193,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text: str = "text", d
 
     counts = texts.select("text", "label").mapInArrow(count, "term string, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     scale = {k: max(1.0, n / sample) for k, n in sizes.items()}  # from the sample back to all labelled documents
-    fewest = max(3.0, 0.002 * min(toxic, sample))  # a bound on the terms kept: a document's terms / 0.002
     model.base = toxic / (toxic + clean)
-    for r in counts.where(F.col("bad") >= fewest).toLocalIterator():
-        bad, good = r.bad * scale[1], r.good * scale.get(0, 1.0)
-        share = _surely(bad, bad + good)
-        if share > model.base:
-            model.terms[r.term] = share
+    bad, good = F.col("bad") * scale[1], F.col("good") * scale.get(0, 1.0)
+    sure = counts.where(F.col("bad") >= FEWEST).select("term", _surely(bad / (bad + good), F.col("bad") + F.col("good")).alias("share"))
+    model.terms = {r.term: r.share for r in sure.where(F.col("share") > model.base).toLocalIterator()}
     told = (texts.where("label = 1").select("text").mapInArrow(_telling(model), "term string")
-            .groupBy("term").count().where(F.col("count") >= fewest))
+            .groupBy("term").count().where(F.col("count") >= FEWEST))
     model.terms = {r.term: model.terms[r.term] for r in told.collect()}
     model.base = min(model.base, THRESHOLD) / 2
     return model
@@ -224,11 +221,10 @@ def _telling(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return best
 
 
-def _surely(part: float, whole: float) -> float:
-    """Lower end of the interval for a share (Wilson's), so that rare terms count little."""
-    z = SURENESS ** 2 / whole
-    p = part / whole
-    return (p + z / 2 - math.sqrt(z * (p * (1 - p) + z / 4))) / (1 + z)
+def _surely(share: Column, read: Column) -> Column:
+    """Lower end of the interval for a share found in ``read`` documents (Wilson's), so that rare terms count little."""
+    z = F.lit(SURENESS ** 2) / read
+    return (share + z / 2 - F.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
