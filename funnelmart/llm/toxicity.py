@@ -30,10 +30,11 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
             "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou"}
 SPACED = re.compile(r"\w(?:[-._*~/]\w){2,}")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
+RUN = re.compile(r"(.)\1*")
 WORD = re.compile(r"[^\W\d_]+")
 SIGN = re.compile("[" + re.escape("".join(READINGS)) + "]")
 EDGES = ".,;:?\"'()[]{}<>«»„“”-_"
-LONGEST_DISGUISE = 40   # letters; longer tokens are keys and links, not words
+LONGEST_DISGUISE = 40   # letters, stretched ones counted once; longer tokens are keys and links, not words
 STEMS = range(4, 8)     # letters of a word's beginning that are scored beside the word
 
 SAMPLE = 20_000         # labelled documents of each label that training reads, about
@@ -62,7 +63,7 @@ class ToxicityModel:
         if SPACED.fullmatch(word):
             word = re.sub(r"[-._*~/]", "", word)
         core = word.strip(EDGES).rstrip("!")
-        if len(core) <= LONGEST_DISGUISE and any(c.isalpha() for c in core) and (SIGN.search(core) or STRETCHED.search(core)):
+        if (len(core) <= LONGEST_DISGUISE or len(RUN.findall(core)) <= LONGEST_DISGUISE) and any(c.isalpha() for c in core) and (SIGN.search(core) or STRETCHED.search(core)):
             return [self.decode(core)]
         return WORD.findall(word)
 
@@ -70,7 +71,7 @@ class ToxicityModel:
         """The most likely reading of a disguised word under the character model. With
         ``breaks`` a word may end after every character."""
         lattice: list[list[str]] = []
-        for run in re.finditer(r"(.)\1*", word):
+        for run in RUN.finditer(word):
             sign, n = run[1], len(run[0])
             letters = READINGS.get(sign, sign)
             if n > 2:
