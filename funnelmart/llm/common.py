@@ -18,14 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` to the shared work folder, with the writer's ``options``, and read it back.
 
     Cuts lineage, survives a lost executor, and gives the optimiser the true
     size, so that small tables are broadcast and large ones are not."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

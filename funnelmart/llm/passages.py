@@ -40,14 +40,16 @@ def _weight(line: Column) -> Column:
 def _reach(weights: Column) -> Column:
     """For each line the number of lines in the shortest passage that begins with it, null if the text ends before."""
 
-    def count(weight: Column, i: Column) -> Column:
-        two = weight + F.get(weights, i + 1)
+    def within(i: Column, most: int) -> Column:
         start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("weight"))
-        # A line has a byte at least, so no passage needs more lines than bytes.
-        more = F.aggregate(F.slice(weights, i + 1, LEAST_BYTES), start, lambda sum_, w: F.when(sum_["weight"] >= LEAST_BYTES, sum_).otherwise(
+        return F.aggregate(F.slice(weights, i + 1, most), start, lambda sum_, w: F.when(sum_["weight"] >= LEAST_BYTES, sum_).otherwise(
             F.struct((sum_["n"] + 1).alias("n"), (sum_["weight"] + w).alias("weight"))), lambda sum_: F.when(sum_["weight"] >= LEAST_BYTES, sum_["n"]))
-        return (F.when(weight >= LEAST_BYTES, 1).when(two >= LEAST_BYTES, 2)
-                .when(two + F.get(weights, i + 2) >= LEAST_BYTES, 3).otherwise(more))
+
+    def count(weight: Column, i: Column) -> Column:
+        two = weight + F.get(weights, i + 1)
+        # A line has a byte at least, so no passage needs more lines than bytes. Most need few.
+        return (F.when(weight >= LEAST_BYTES, 1).when(two >= LEAST_BYTES, 2).when(two + F.get(weights, i + 2) >= LEAST_BYTES, 3)
+                .otherwise(F.coalesce(within(i, 6), within(i, 16), within(i, LEAST_BYTES))))
 
     return F.transform(weights, count)
 
@@ -79,15 +81,15 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     document and are all treated alike. Null texts stay null."""
     keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(f"row.{doc_id}", f"row.{text}"))
     body = F.col(f"row.{text}")
-    places = written(keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.inline(shortest_passages(body))), "passage-places")
+    places = written(keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.inline(shortest_passages(body))), "passage-places", compression="zstd")
     shared = places.groupBy("mark").count().where("count > 1").select("mark")
-    repeated = written(places.join(shared, "mark"), "passage-repeats")
+    repeated = written(places.join(shared, "mark"), "passage-repeats", compression="zstd")
     first = repeated.groupBy("mark").agg(F.min(F.struct("id", "key", "start")).alias("first"))
     # What each document has of repeated passages: those to remove and those that stay.
     known = (repeated.join(first, "mark")
              .select("key", F.struct("start", "n", "mark", ((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))).alias("again")).alias("found"))
              .groupBy("key").agg(F.collect_set("found").alias("found")))
-    joined = written(keyed.join(known, "key", "left").drop("key"), "passage-documents")
+    joined = written(keyed.join(known, "key", "left").drop("key"), "passage-documents", compression="zstd")
     # Hashes shared by different texts: none to be expected below billions of passages.
     bytes_of = joined.where("found IS NOT NULL").select(F.inline(_let(split_lines(body), lambda lines: F.transform("found", lambda f: F.struct(
         f["mark"].alias("mark"), F.array_join(F.slice(lines, f["start"] + 1, f["n"]), "").alias("body"))))))
