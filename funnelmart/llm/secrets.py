@@ -32,8 +32,9 @@ SHORTEST_ASSIGNED = 6
 HEX_ONLY = re.compile(r"[0-9a-f]+")
 CAPITALS = re.compile(r"[0-9A-Z]+")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,256}(?![A-Za-z0-9+/_=@-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=@-])")
 SAMPLE = 2_000        # examples of each kind, and ordinary tokens, that training reads at most
+LONGEST_ORDINARY = 256  # characters of the ordinary tokens that training reads; longer ones are scored all the same
 ALIKE = 0.05          # error allowed in the test that merges two states
 LIKE_EXAMPLES = 0.02  # share of the examples that the least likely accepted token still beats
 END = "$"
@@ -177,7 +178,7 @@ def _examples(text: str) -> Iterator[tuple[int, str]]:
         yield kind, ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
     inside = [(a, b) for a, _, b in spans]
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in inside):
+        if len(m[0]) <= LONGEST_ORDINARY and not any(a < m.end() and m.start() < b for a, b in inside):
             yield 3, m[0]
 
 
