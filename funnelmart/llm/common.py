@@ -34,7 +34,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def slices(texts: pa.Array, limit: int = 1 << 23) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Cut a batch into runs of about ``limit`` bytes, so that working memory does
     not follow the batch size. Yields the first row's position and the run."""
     if len(texts) == 0:
@@ -76,3 +76,10 @@ def expand(parts: list[list[int]], rows: np.ndarray, codes: np.ndarray) -> tuple
     ends = np.cumsum(n)
     index = np.repeat(starts[codes] - (ends - n), n) + np.arange(int(n.sum()))
     return np.repeat(rows, n), flat[index]
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser: every input bit changes every output bit."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))

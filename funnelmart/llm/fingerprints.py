@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.llm.common import distinct_pairs, expand, slices, split_words
+from funnelmart.llm.common import distinct_pairs, expand, mix, slices, split_words
 
 TERM = re.compile(r"[^\W_]+")
 LEVELS = 8        # subset densities 1/4, 1/8, ... 1/512
@@ -106,22 +106,15 @@ def _fingerprints(texts: pa.Array, lexicon: set[str]) -> list[str]:
     rows, values = rows[keep], hashed[codes[keep]]
     out = np.zeros((len(texts), PER_LEVEL, LEVELS), np.uint16)
     for draw in range(PER_LEVEL):
-        r, salted = rows, _mix(values + np.uint64(0x9E3779B97F4A7C15 * (draw + 1) & 0xFFFFFFFFFFFFFFFF))
+        r, salted = rows, mix(values + np.uint64(0x9E3779B97F4A7C15 * (draw + 1) & 0xFFFFFFFFFFFFFFFF))
         for level in range(LEVELS):  # each subset is half of the one before
             inside = salted < np.uint64(1 << (62 - level))
             r, salted = r[inside], salted[inside]
             if not len(r):
                 break
             first = np.flatnonzero(np.diff(r, prepend=-1))
-            folded = _mix(np.add.reduceat(_mix(salted), first))  # of distinct terms, so equal sets hash alike
+            folded = mix(np.add.reduceat(mix(salted), first))  # of distinct terms, so equal sets hash alike
             out[r[first], draw, level] = (folded >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)
     digits = out.astype(">u2").tobytes().hex()
     width = len(EMPTY) * LEVELS * PER_LEVEL
     return [digits[i * width:(i + 1) * width] for i in range(len(texts))]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit changes every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))

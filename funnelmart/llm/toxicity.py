@@ -41,6 +41,7 @@ SAMPLE = 20_000         # labelled documents of each label that training reads,
 SURENESS = 3.5          # standard errors taken off a term's share of toxic documents
 FEWEST = 3              # toxic documents that hold a term worth learning
 THRESHOLD = 0.3
+REMEMBERED = 1 << 15    # restored words that a worker keeps at hand
 
 
 @dataclass
@@ -51,6 +52,7 @@ class ToxicityModel:
     trigrams: np.ndarray
     terms: dict[str, float] = field(default_factory=dict)
     base: float = 0.0
+    readings: dict[tuple[str, bool], str] = field(default_factory=dict, repr=False)
 
     def restore(self, word: str) -> list[str]:
         """The plain words that a written token stands for. One-character words in a row,
@@ -69,7 +71,15 @@ class ToxicityModel:
 
     def decode(self, word: str, breaks: bool = False) -> str:
         """The most likely reading of a disguised word under the character model. With
-        ``breaks`` a word may end after every character."""
+        ``breaks`` a word may end after every character. Readings are remembered, since
+        disguises repeat."""
+        if (known := self.readings.get((word, breaks))) is None:
+            if len(self.readings) >= REMEMBERED:
+                self.readings.clear()
+            known = self.readings[word, breaks] = self._search(word, breaks)
+        return known
+
+    def _search(self, word: str, breaks: bool) -> str:
         lattice: list[list[str]] = []
         for run in RUN.finditer(word):
             sign, n = run[1], len(run[0])
