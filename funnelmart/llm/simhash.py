@@ -141,8 +141,8 @@ def _links(columns: list[np.ndarray], distance: int) -> pa.RecordBatch:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """doc_id, print and component_id, the smallest id reachable over links, for every
-    row. Equal texts link whatever their number; texts without words link with each
+    """doc_id, print, root (one value for each component) and component_id, the smallest
+    id reachable over links, for every row. Equal texts link whatever their number; texts without words link with each
     other. Rows with a null id count, but never name a component unless alone."""
     prints = written(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print")), "simhashes")
     distinct = written(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-simhashes")
@@ -150,20 +150,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = (distinct.join(linked, F.col("print") == F.col("node"), "left")
              .select("print", "first_id", F.coalesce("root", "print").alias("root")))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return written(prints.join(named.join(names, "root").select("print", "component_id"), "print"), "near-duplicates")
+    return written(prints.join(named.join(names, "root").select("print", "root", "component_id"), "print"), "near-duplicates")
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near copies, that with the smallest
-    id. Equal rows leave one row. Rows without an id can't be named and stay."""
-    found = near_duplicates(docs, doc_id, text, **options)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped.withColumnRenamed("doc_id", doc_id), doc_id, "left_anti")
-    repeated = written(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(doc_id)), "repeated-ids")
+    id. Equal rows leave one row. Rows without an id can't be named and stay. Of rows that
+    share an id only those go that have a near copy which stays."""
+    found = near_duplicates(docs, doc_id, text, **options).where("doc_id IS NOT NULL")
+    repeated = written(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    dropped = found.where("doc_id <> component_id").select("doc_id").union(repeated).distinct().withColumnRenamed("doc_id", doc_id)
+    kept = docs.join(dropped, doc_id, "left_anti")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, doc_id, "left_anti").unionByName(kept.join(repeated, doc_id, "left_semi").distinct())
-
+    stay = found.groupBy("root").agg(F.min(F.struct("doc_id", "print")).alias("first")).select("first.*").join(repeated, "doc_id")
+    rows = (docs.join(repeated.withColumnRenamed("doc_id", doc_id), doc_id, "left_semi").select(F.struct(*docs.columns).alias("row"))
+            .select("row", F.col(f"row.{doc_id}").alias("doc_id"), fingerprint(F.col(f"row.{text}"), options.get("shingle", SHINGLE)).alias("print")))
+    return kept.unionByName(rows.join(stay, ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*"))
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from funnelmart.llm.common import mix, read_table, slices, split_words, written
 
-BLOCK = 1 << 24          # bytes of text
-PART = 3_000_000         # tokens for each partition of the count tables
+BLOCK = 1 << 23          # bytes of text
+PART = 1_500_000         # tokens for each partition of the count tables
 FITTED = 10              # lowest counts that the discounts are fitted to
 USUAL_SLOPE = -2.0       # of the counts of counts, where there are too few to fit
 WORDS, PAIRS = 1, 2      # the two count tables
