@@ -341,7 +341,7 @@ def load_product_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "product_events")
 
 
-def customer_history(spark: SparkSession, folder: str, target: str | None = None, load_id: int = 0) -> DataFrame:
+def customer_history(spark: SparkSession, folder: str, target: str | None = None, load_id: int | None = None) -> DataFrame:
     """Brings the landed customer files into the history under ``target``, by default a new folder."""
     return history.add_customer_files(
         spark, _landing(spark, folder), target or new_work_dir(spark, "customer-history"), load_id)

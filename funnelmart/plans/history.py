@@ -1,8 +1,9 @@
 """History of customer records from daily customer files.
 
 Accepted lines are logged with the day of their file, one log partition for each load.
-The history is worked out from the whole log, so files may come in any order, and a
-file that comes again changes nothing."""
+Each load then works out anew the versions of the customers it names, from all their
+logged records, so files may come in any order, and a file that comes again changes
+nothing. Versions are kept as a change log too, so a load writes nothing else."""
 
 from __future__ import annotations
 
@@ -23,6 +24,14 @@ RECORDS_SCHEMA = T.StructType([
     *[T.StructField(f.name, f.dataType) for f in RAW_CUSTOMERS.fields],
 ])
 
+VERSIONS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("versions", T.ArrayType(T.StructType([
+        T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
+        *[RAW_CUSTOMERS[c] for c in ATTRIBUTES]]))),
+])
+COMPACT_EVERY = 32  # loads
+
 
 def file_day(file_name: str = "file_name"):
     """The day in a path like ``customers/2026-01-03/part.csv``; NULL without one."""
@@ -42,26 +51,54 @@ def record_versions(records: DataFrame) -> DataFrame:
             .select("customer_id", F.col("day").alias("valid_from"), F.lead("day").over(by_day).alias("valid_to"), "record.*"))
 
 
-def add_customer_files(spark: SparkSession, lines: DataFrame, root: str, load_id: int) -> DataFrame:
+def dated_records(lines: DataFrame) -> DataFrame:
+    """Data lines of the customer files in ``lines``, parsed, with the day of their file.
+    ``reason`` says why a line is rejected; lines whose file names no day are."""
+    day = file_day()
+    return (landing.parse_landing(lines, KIND).where(F.col("role") == landing.DATA).withColumn("day", day)
+            .withColumn("reason", F.coalesce("reason", F.when(day.isNull(), F.lit("no day in the file's path")))))
+
+
+def versions_of_files(lines: DataFrame) -> DataFrame:
+    """Record versions from the customer files in ``lines`` alone, without a stored history."""
+    return record_versions(dated_records(lines).where("reason IS NULL"))
+
+
+def add_customer_files(spark: SparkSession, lines: DataFrame, root: str, load_id: int | None = None) -> DataFrame:
     """Bring the customer files in ``lines`` into the history under ``root`` and return it.
 
-    ``load_id`` numbers the load; one that runs again under its number replaces what it
-    wrote. Rejected lines, and accepted ones whose file names no day, go to quarantine."""
-    root = root.rstrip("/")
-    day = file_day()
-    parsed = landing.parse_landing(lines, KIND).where(F.col("role") == landing.DATA)
-    parsed = parsed.withColumn("day", day).withColumn(
-        "reason", F.coalesce("reason", F.when(day.isNull(), F.lit("no day in the file's path"))))
-    work = new_work_dir(spark, "parsed-customers")
-    store.replace_table(parsed, work)
-    parsed = store.stored(parsed, work)
-    for rows, schema, path in ((parsed.where("reason IS NULL"), RECORDS_SCHEMA, f"{root}/records"),
-                               (parsed.where("reason IS NOT NULL"), QUARANTINE_SCHEMA, f"{root}/quarantine")):
+    A load takes the next free number. One that repeats an earlier load under its
+    ``load_id`` replaces what that wrote. Rejected lines go to quarantine."""
+    records, quarantine, history = (f"{root.rstrip('/')}/{name}" for name in ("records", "quarantine", "history"))
+    for path, schema in ((records, RECORDS_SCHEMA), (quarantine, QUARANTINE_SCHEMA), (history, VERSIONS_SCHEMA)):
         changelog.ensure_log(spark, path, schema)
-        changelog.append_batch(rows.select(*schema.fieldNames()), path, load_id)
-    versions = record_versions(changelog.read_all(spark, f"{root}/records", RECORDS_SCHEMA))
-    store.replace_table(versions, f"{root}/history")
-    return store.stored(versions, f"{root}/history")
+    if load_id is None:
+        load_id = changelog.next_batch(spark, records, quarantine)
+    work = new_work_dir(spark, "parsed-customers")
+    parsed = dated_records(lines)
+    store.replace_table(parsed, f"{work}/lines")
+    parsed = store.stored(parsed, f"{work}/lines")
+    accepted = parsed.where("reason IS NULL")
+    touched = (changelog.read_batch(spark, records, RECORDS_SCHEMA, load_id).select("customer_id")
+               .union(accepted.select("customer_id")).distinct())
+    store.replace_table(touched, f"{work}/customers")
+    touched = store.stored(touched, f"{work}/customers")
+    changelog.append_batch(accepted.select(*RECORDS_SCHEMA.fieldNames()), records, load_id)
+    changelog.append_batch(parsed.where("reason IS NOT NULL").select(*QUARANTINE_SCHEMA.fieldNames()), quarantine, load_id)
+    known = changelog.read_all(spark, records, RECORDS_SCHEMA).join(touched, "customer_id", "left_semi")
+    versions = (record_versions(known).groupBy("customer_id")
+                .agg(F.collect_list(F.struct("valid_from", "valid_to", *ATTRIBUTES)).alias("versions")))
+    number = changelog.next_batch(spark, history)
+    changelog.append_batch(touched.join(versions, "customer_id", "left"), history, number)
+    if (number + 1) % COMPACT_EVERY == 0:
+        changelog.compact(spark, history, VERSIONS_SCHEMA, ["customer_id"], number)
+    return read_history(spark, root)
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history: a row for each version of each customer's record."""
+    current = changelog.read_current(spark, f"{root.rstrip('/')}/history", VERSIONS_SCHEMA, ["customer_id"])
+    return current.select("customer_id", F.inline("versions"))
 
 
 # Equivalent SQL (DuckDB) over landing_lines; line ids rise with file and line.

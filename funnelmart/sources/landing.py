@@ -45,13 +45,6 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(F.col("file_name").contains(f"/{kind}/"))
 
 
-def _lines_for(lines: DataFrame, kind: str) -> DataFrame:
-    """Lines of files given as being of ``kind``, without those in another kind's folder."""
-    others = [F.col("file_name").contains(f"/{k}/") for k in RAW_SCHEMAS if k != kind]
-    foreign = reduce(or_, others) & ~F.col("file_name").contains(f"/{kind}/")
-    return lines.where(~foreign)
-
-
 def _parse_value(field: T.StructField, raw: Column) -> Column:
     if isinstance(field.dataType, T.TimestampType):
         return text.parse_timestamp(raw)
@@ -187,13 +180,13 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """:func:`parse_lines` for the kind's CSV files under ``path``. Files need no
-    particular name; those in a folder named for another kind are left out."""
-    return parse_lines(_lines_for(read_csv_files(spark, path), kind), kind)
+    """:func:`parse_lines` for the CSV files under ``path``, which are all of ``kind``
+    whatever their names and folders."""
+    return parse_lines(read_csv_files(spark, path), kind)
 
 
 def read_raw_csv(spark: SparkSession, path: str, kind: str) -> LoadResult:
-    """Load the kind's CSV files under ``path`` into its raw schema: the same
+    """Load the CSV files under ``path``, all of one kind, into its raw schema: the same
     header-driven parsing, acceptance rules and quarantine as landing lines."""
     return split_load(parse_files(spark, path, kind), kind)
 

@@ -19,6 +19,7 @@ been written completely, so a reader never starts from a half-written one.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,15 @@ def ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows as log partition ``batch_id``,
-    replacing that partition if the batch runs again."""
-    (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(_log(path)))
+    replacing that partition if the batch runs again, also with no rows."""
+    rows.write.mode("overwrite").parquet(f"{_log(path)}/{BATCH}={batch_id}")
+
+
+def next_batch(spark: SparkSession, *paths: str) -> int:
+    """The first number above those of all batches in the logs at ``paths``."""
+    logs = [spark.read.schema(T.StructType([T.StructField(BATCH, T.LongType())])).parquet(_log(p)).select(BATCH) for p in paths]
+    last = reduce(DataFrame.union, logs).agg(F.max(BATCH)).first()[0]
+    return 0 if last is None else last + 1
 
 
 def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> int | None:

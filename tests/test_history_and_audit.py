@@ -3,12 +3,15 @@ values, on small made-up rows."""
 
 from __future__ import annotations
 
+import os
+
 from fixtures import marketing_df, raw_tables
 from pyspark.sql import functions as F
 
 from funnelmart.operators import quality, repair
 from funnelmart.plans import history, mart
 from funnelmart.schemas import LANDING_LINES
+from funnelmart.sources import landing
 from funnelmart.sources.tables import MARKETING as MARKETING_TABLE
 
 HEADER = "customer_id,created_date,age_band,residency,segment"
@@ -43,6 +46,30 @@ def test_history_takes_files_in_any_order_and_again(spark, tmp_dir):
     assert [(r.line_no, r.reason) for r in rejected] == [(4, "field count differs from header")]
 
 
+def test_each_load_adds_to_the_history(spark, tmp_dir):
+    first = _file("2026-01-01", "C1,2025-12-01,18-25,AD,mass")
+    second = _file("2026-01-02", "C2,2025-12-01,18-25,ES,mass")
+    nothing = _file("2026-01-02", "broken")
+
+    def found(*files, **number):
+        return {r.customer_id for r in history.add_customer_files(spark, _lines(spark, *files), tmp_dir, **number).collect()}
+
+    assert found(first) == {"C1"}
+    assert found(second) == {"C1", "C2"}
+    assert found(nothing) == {"C1", "C2"}
+    assert found(nothing, load_id=1) == {"C1"}  # repeats the second load, now without a good line
+    written = spark.read.parquet(f"{tmp_dir}/history/log").where("batch = 1").collect()
+    assert [r.customer_id for r in written] == ["C2"]
+
+
+def test_files_load_from_folders_named_for_another_kind(spark, tmp_dir):
+    folder = f"{tmp_dir}/landing/customers"
+    os.makedirs(folder)
+    with open(f"{folder}/raw_marketing_events.csv", "w") as out:
+        out.write("event_ts,customer_id,campaign_id,source,channel,device,event_type,cost\n2026-01-03 10:00:00,C1,CMP03,google,web,mobile,lead,2.50\n")
+    assert landing.read_raw_csv(spark, folder, "marketing_events").accepted.count() == 1
+
+
 def test_audit_finds_late_rows_and_damage(spark, tmp_dir):
     raw = raw_tables(spark)
     stored = mart.build_mart(spark, raw, tmp_dir)
