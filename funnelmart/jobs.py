@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.functions import keys
-from funnelmart.operators import audience, dimensions, facts, journeys, kpis, pricing, quality, reach, repair
-from funnelmart.plans import history, loads, mart
+from funnelmart.operators import (
+    approvals, attribution, audience, dimensions, facts, journeys, kpis, pricing, propensity, quality, reach, repair, reports)
+from funnelmart.plans import history, loads, mart, publishing
 from funnelmart.session import new_work_dir
 from funnelmart.sources import landing, store
 from funnelmart.sources.tables import CUSTOMERS, LANDING, MARKETING, PRODUCTS, RATE_CARD, RawTables, read_table, table_path
@@ -390,3 +391,39 @@ def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "mart")
     tables = mart.build_mart(spark, _raw(spark, folder), f"{work}/parquet")
     return mart.mart_sizes(mart.export_mart_csv(spark, tables, f"{work}/csv"))
+
+
+def publish_checked_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publishes a mart that passes the quality checks under ``target``, by default a new
+    folder, and returns its daily roll-up."""
+    return publishing.publish_mart(spark, _raw(spark, folder), target or new_work_dir(spark, "published-mart"))["funnel_kpis_daily"]
+
+
+# --- journeys, attribution and reports -------------------------------------------
+
+def segment_at_lead(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return journeys.segment_at_lead(history.versions_of_files(_landing(spark, folder)), raw.marketing, raw.products)
+
+
+def application_approval_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return approvals.application_approval_pairs(_raw(spark, folder).products)
+
+
+def campaign_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.campaign_overlap(_raw(spark, folder).marketing)
+
+
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return attribution.markov_attribution(raw.customers, raw.marketing, raw.products)
+
+
+def kpis_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the event tables with ``loaded_at``, the time each row arrived."""
+    return reports.kpis_as_reported(_raw(spark, folder).customers, read_table(spark, folder, MARKETING), read_table(spark, folder, PRODUCTS))
+
+
+def card_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return propensity.card_propensity(raw.customers, raw.marketing, raw.products)

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelmart.functions.dates import utc_date
 from funnelmart.functions.keys import channel_key
-from funnelmart.operators.facts import FIRST_TOUCH_SQL, FUNNEL_CTE_SQL, first_touch_base
+from funnelmart.functions.rates import ratio
+from funnelmart.operators.facts import FIRST_TOUCH_SQL, FUNNEL_CTE_SQL, PRODUCT_MILESTONES_SQL, first_touch_base, milestones_base
 from funnelmart.schemas import CLICK, IMPRESSION, LEAD, MONEY, STAGES
 
 # A customer's touches are dealt over this many groups, so that a profile shared by
@@ -29,6 +31,20 @@ def funnel_paths(funnel: DataFrame) -> DataFrame:
     return funnel.select(path.alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def segment_at_lead(versions: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
+    """Funnel volumes by the segment that each customer had on the day of the first lead.
+
+    ``versions`` holds record versions with the days they were valid. Leads of people
+    without a version on that day, prospects among them, have segment NULL."""
+    leads = first_touch_base(marketing).select("customer_id", utc_date("lead_ts").alias("lead_day"))
+    valid = versions.select(F.col("customer_id").alias("known_id"), "valid_from", "valid_to", "segment")
+    then = ((F.col("customer_id") == F.col("known_id")) & (F.col("valid_from") <= F.col("lead_day"))
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("lead_day"))))
+    return (leads.join(valid, then, "left").join(milestones_base(products), "customer_id", "left")
+            .groupBy("segment").agg(F.count(F.lit(1)).alias("leads"), *[F.count(f"{s.name}_ts").alias(s.volume) for s in STAGES])
+            .withColumn("lead_to_account_rate", ratio("accounts_opened", "leads")))
+
+
 def lending_by_campaign(customers: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Loan and mortgage applications and approvals, with their amounts, of the customers
     that each campaign won.
@@ -52,13 +68,18 @@ def lending_by_campaign(customers: DataFrame, marketing: DataFrame, products: Da
                  amount("applied").alias("applied_amount"), amount("approved").alias("approved_amount")))
 
 
+def opened_accounts(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """(customer_id, opened_ts) of each customer with an account: its earliest opening."""
+    return (products.where((F.col("product_family") == "account") & (F.col("event_type") == "opened"))
+            .groupBy("customer_id").agg(F.min("event_ts").alias("opened_ts"))
+            .join(customers.select("customer_id"), "customer_id", "left_semi"))
+
+
 def multi_touch_attribution(customers: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Credit for each opened account by campaign and channel, shared out in three ways:
     all to the first lead, all to the last touch before the opening, and in equal shares
     to all touches before it. Accounts without a lead or a touch credit the NULL row."""
-    accounts = (products.where((F.col("product_family") == "account") & (F.col("event_type") == "opened"))
-                .groupBy("customer_id").agg(F.min("event_ts").alias("opened_ts"))
-                .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    accounts = opened_accounts(customers, products)
     part = F.pmod(F.xxhash64("event_ts", "campaign_id", "channel"), F.lit(TOUCH_PARTS)).cast("int")
     touches = (marketing.where(F.col("event_type").isin(IMPRESSION, CLICK, LEAD))
                .select("customer_id", "event_ts", "campaign_id", "channel", part.alias("part")))

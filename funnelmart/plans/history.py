@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelmart.operators.facts import FIRST_TOUCH_SQL, PRODUCT_MILESTONES_SQL
 from funnelmart.plans.loads import QUARANTINE_SCHEMA
-from funnelmart.schemas import RAW_CUSTOMERS
+from funnelmart.schemas import RAW_CUSTOMERS, STAGES
 from funnelmart.session import new_work_dir
 from funnelmart.sources import landing, store
 from funnelmart.streaming import changelog
@@ -115,3 +116,13 @@ SELECT customer_id, day AS valid_from, lead(day) OVER (PARTITION BY customer_id
        created_date, age_band, residency, segment
 FROM marked WHERE changed
 """
+
+# Leads by the segment of the version that was valid on their day.
+SEGMENT_AT_LEAD_SQL = f"""
+WITH versions AS ({CUSTOMER_HISTORY_SQL}), first_touch AS ({FIRST_TOUCH_SQL}), milestones AS ({PRODUCT_MILESTONES_SQL})
+SELECT v.segment, count(*) AS leads, {", ".join(f"count(m.{s.date_column}) AS {s.volume}" for s in STAGES)},
+       count(m.account_opened_date_id) / count(*) AS lead_to_account_rate
+FROM first_touch t LEFT JOIN versions v ON v.customer_id = t.customer_id AND strftime(v.valid_from, '%Y%m%d') <= t.lead_date_id
+     AND (v.valid_to IS NULL OR strftime(v.valid_to, '%Y%m%d') > t.lead_date_id)
+LEFT JOIN milestones m ON m.customer_id = t.customer_id GROUP BY 1
+"""

@@ -44,12 +44,13 @@ def mart_table_path(mart_dir: str, name: str) -> str:
 
 
 def build_mart(spark: SparkSession, raw: RawTables, mart_dir: str,
-               check_required: bool = True) -> dict[str, DataFrame]:
+               check_required: bool = True, funnel_customers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Rebuild the eight mart tables under ``mart_dir``, each replacing its previous
     version, and return them read back from storage.
 
     With ``check_required`` the build stops before writing anything when a
-    required raw column holds NULL."""
+    required raw column holds NULL. ``funnel_customers`` are the customer records that
+    the funnel tables show, by default all."""
     if check_required:
         quality.enforce_required_fields(raw)
 
@@ -75,7 +76,8 @@ def build_mart(spark: SparkSession, raw: RawTables, mart_dir: str,
             products.select(F.col("event_date").alias("date")),
             raw.customers.select(F.col("created_date").alias("date"))),
         "fact_marketing_daily": facts.fact_marketing_daily_from_summary(marketing),
-        "fact_funnel_customer": facts.fact_funnel_customer(raw.customers, raw.marketing, raw.products),
+        "fact_funnel_customer": facts.fact_funnel_customer(
+            raw.customers if funnel_customers is None else funnel_customers, raw.marketing, raw.products),
     }
     _write_all({path(name): df for name, df in independent.items()})
     written = {name: store.stored(df, path(name)) for name, df in independent.items()}

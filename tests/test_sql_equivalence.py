@@ -8,8 +8,8 @@ import pytest
 from conftest import assert_same, data_dir
 
 from funnelmart import jobs
-from funnelmart.operators import audience, dimensions, facts, journeys, kpis, pricing, quality, repair
-from funnelmart.plans import history, mart
+from funnelmart.operators import attribution, audience, dimensions, facts, journeys, kpis, pricing, quality, repair
+from funnelmart.plans import history, mart, publishing
 from funnelmart.sources import landing, store
 
 CASES = {
@@ -86,6 +86,9 @@ CASES = {
     "funnel_paths": (jobs.funnel_paths, journeys.FUNNEL_PATHS_SQL),
     "lending_by_campaign": (jobs.lending_by_campaign, journeys.LENDING_BY_CAMPAIGN_SQL),
     "multi_touch_attribution": (jobs.multi_touch_attribution, journeys.MULTI_TOUCH_ATTRIBUTION_SQL),
+    "segment_at_lead": (jobs.segment_at_lead, history.SEGMENT_AT_LEAD_SQL),
+    "campaign_overlap": (jobs.campaign_overlap, attribution.CAMPAIGN_OVERLAP_SQL),
+    "publish_checked_mart": (jobs.publish_checked_mart, publishing.PUBLISHED_KPIS_SQL),
 }
 
 # Jobs that write tables run once, on sf0.01; the read-only ones also run on
