@@ -2,7 +2,7 @@
 
 A term is a lower-cased run of letters or digits. The lexicon keeps the terms
 whose share of documents lies in a band: terms above it carry no signal, terms
-below it break on any edit. A document's distinct lexicon terms are sorted and
+below it break on any edit. A document's distinct lexicon terms are put in order and
 hashed once for each of several random lexicon subsets. The subsets get sparser
 step by step, so some hold just a few terms of a document whatever its length,
 and those survive edits elsewhere in the text."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.llm.common import expand, held_out, read_table, slices, split_words, written
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # and signs such as ½ or ², which words_of() takes out
 SAMPLE = 4_000       # labelled documents read for each language, about
 LONGEST = 5
 RAREST = 1e-6        # least share of a language's words or n-grams to be kept: at most a million each
@@ -27,6 +27,14 @@ STEADY_WORDS = 20    # words from which on more text makes the score no surer
 UNKNOWN = "und"
 
 
+def words_of(token: str) -> list[str]:
+    """Runs of letters."""
+    if token.isalpha():
+        return [token]
+    return [w for run in LETTERS.findall(token) for w in ("".join(c if c.isalpha() else " " for c in run).split() if not run.isalpha() else [run])]
+
+
+
 @dataclass
 class LogFrequencies:
     """Row of each item in ``values``, which has a column for each language."""
@@ -56,7 +64,7 @@ class LanguageModel:
         """Most likely language of each text and the model's share of belief in it."""
         rows, codes, words = split_words(pc.utf8_lower(texts))
         ids: dict[str, int] = {}
-        parts = [[ids.setdefault(t, len(ids)) for t in LETTERS.findall(w)] for w in words]
+        parts = [[ids.setdefault(t, len(ids)) for t in words_of(w)] for w in words]
         rows, codes = expand(parts, rows, codes)
         n = np.bincount(rows, minlength=len(texts))
         if not self.languages or not ids:
@@ -88,7 +96,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
             for at, part in slices(batch.column(1)):
                 rows, codes, words = split_words(pc.utf8_lower(part))
                 pairs, n = np.unique(of[at + rows].astype(np.int64) * max(len(words), 1) + codes, return_counts=True)
-                found = [(k // len(words), t, c) for k, c in zip(pairs.tolist(), n.tolist(), strict=True) for t in LETTERS.findall(words[k % len(words)])]
+                found = [(k // len(words), t, c) for k, c in zip(pairs.tolist(), n.tolist(), strict=True) for t in words_of(words[k % len(words)])]
                 yield pa.RecordBatch.from_arrays(
                     [langs.dictionary.take(pa.array([k for k, _, _ in found], pa.int32())),
                      pa.array([t for _, t, _ in found], pa.string()), pa.array([c for _, _, c in found], pa.int64())], ["lang", "item", "n"])

@@ -82,9 +82,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(f"row.{doc_id}", f"row.{text}"))
     body = F.col(f"row.{text}")
     places = written(keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.inline(shortest_passages(body))), "passage-places", compression="zstd")
-    shared = places.groupBy("mark").count().where("count > 1").select("mark")
+    # Written before it is joined, so that adaptive execution can split a passage that is everywhere.
+    shared = written(places.groupBy("mark").count().where("count > 1").select("mark"), "shared-passages")
     repeated = written(places.join(shared, "mark"), "passage-repeats", compression="zstd")
-    first = repeated.groupBy("mark").agg(F.min(F.struct("id", "key", "start")).alias("first"))
+    first = written(repeated.groupBy("mark").agg(F.min(F.struct("id", "key", "start")).alias("first")), "first-passages", compression="zstd")
     # What each document has of repeated passages: those to remove and those that stay.
     known = (repeated.join(first, "mark")
              .select("key", F.struct("start", "n", "mark", ((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))).alias("again")).alias("found"))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,13 @@ SHORTEST_ASSIGNED = 6
 HEX_ONLY = re.compile(r"[0-9a-f]+")
 CAPITALS = re.compile(r"[0-9A-Z]+")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=@-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}+(?![A-Za-z0-9+/_=@-])")
 SAMPLE = 2_000        # examples of each kind, and ordinary tokens, that training reads at most
-LONGEST_ORDINARY = 256  # characters of the ordinary tokens that training reads; longer ones are scored all the same
+LONGEST_EXAMPLE = 256  # characters of the tokens that training reads; longer ones are scored all the same
+BEGINNING = 4         # characters that a format's tokens may all begin with: ghp_, AKIA
+FEWEST = 5            # and examples
+COMMON = 0.05         # share of a kind's examples that makes a beginning part of the format
+REMEMBERED = 1 << 16  # tokens whose score a worker keeps at hand
 ALIKE = 0.05          # error allowed in the test that merges two states
 LIKE_EXAMPLES = 0.02  # share of the examples that the least likely accepted token still beats
 END = "$"
@@ -50,9 +54,12 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
-def shape(token: str) -> str:
+def shape(token: str, beginnings: frozenset[str] = frozenset()) -> str:
     """The token with each character replaced by the class it is drawn from. Digits
-    belong to the letters around them if those are all a-f or all capitals."""
+    belong to the letters around them if those are all a-f or all capitals. One of the
+    known ``beginnings`` is kept as it is, in signs that no class has."""
+    if token[:BEGINNING] in beginnings:
+        return "".join(chr(0xE000 + ord(c)) for c in token[:BEGINNING]) + shape(token[BEGINNING:])
     if token.isdigit():
         return "9" * len(token)
     if HEX_ONLY.fullmatch(token):
@@ -146,6 +153,8 @@ def infer_automaton(examples: list[str]) -> Automaton:
 class FormatModel:
     automata: list[Automaton]
     ordinary: dict[str, float]  # log probability of a character class after another
+    beginnings: frozenset[str] = frozenset()
+    known: dict[str, bool] = field(default_factory=dict, repr=False)
 
     def plain(self, token: str) -> float:
         """Mean log likelihood of a character under the model of ordinary tokens."""
@@ -153,33 +162,44 @@ class FormatModel:
         return sum(self.ordinary.get(marked[i:i + 2], -9.0) for i in range(len(marked) - 1)) / (len(token) + 1)
 
     def matches(self, token: str) -> bool:
-        token = shape(token)
-        best = max((a.likelihood(token) - a.least for a in self.automata), default=-math.inf)
-        return best >= 0 and max(a.likelihood(token) for a in self.automata) > self.plain(token)
+        """Whether some format is likelier than an ordinary token. Answers for short tokens
+        are remembered, since most are words."""
+        if (answer := self.known.get(token)) is None:
+            scores = [(a.likelihood(shape(token, self.beginnings)), a.least) for a in self.automata]
+            best = max((score for score, least in scores if score >= least), default=-math.inf)
+            answer = best > self.plain(shape(token)) if best > -math.inf else False
+            if len(token) <= LONGEST_EXAMPLE:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[token] = answer
+        return answer
 
     def spans(self, text: str) -> list[Span]:
         """The fixed patterns' spans and, apart from them, tokens of a known format."""
         base = base_spans(text)
-        taken = sorted((a, b) for a, _, b in base)
-        starts = [a for a, _ in taken]
-        reach = np.maximum.accumulate([b for _, b in taken]) if taken else []
-        more = []
-        for m in CANDIDATE.finditer(text):
-            before = bisect_right(starts, m.end() - 1)
-            if not (before and reach[before - 1] > m.start()) and self.matches(m[0]):
-                more.append((m.start(), 3, m.end()))
-        return sorted(base + more)
+        if not self.automata:
+            return base
+        return sorted(base + [(m.start(), 3, m.end()) for m in _apart(text, base) if self.matches(m[0])])
+
+
+def _apart(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Candidate tokens that touch none of the spans."""
+    taken = sorted((a, b) for a, _, b in spans)
+    starts = [a for a, _ in taken]
+    reach = np.maximum.accumulate([b for _, b in taken]).tolist() if taken else []
+    for m in CANDIDATE.finditer(text):
+        before = bisect_left(starts, m.end()) if starts else 0
+        if not (before and reach[before - 1] > m.start()):
+            yield m
 
 
 def _examples(text: str) -> Iterator[tuple[int, str]]:
-    """Credentials by kind, and ordinary long tokens as kind 3."""
+    """Credentials by kind, and other tokens as kind 3."""
     spans = base_spans(text)
     for start, kind, end in spans:
         yield kind, ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
-    inside = [(a, b) for a, _, b in spans]
-    for m in CANDIDATE.finditer(text):
-        if len(m[0]) <= LONGEST_ORDINARY and not any(a < m.end() and m.start() < b for a, b in inside):
-            yield 3, m[0]
+    for m in _apart(text, spans):
+        yield 3, m[0]
 
 
 def fit_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> FormatModel:
@@ -190,15 +210,18 @@ def fit_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Fo
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in slices(batch.column(0)):
-                found = list({x for t in part.drop_null().to_pylist() for x in _examples(t)})
+                found = list({x for t in part.drop_null().to_pylist() for x in _examples(t) if len(x[1]) <= LONGEST_EXAMPLE})
                 yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
     found = written(docs.select(F.col(text)).mapInArrow(examples, "kind int, value string").distinct(), "credentials")
     sizes = found.groupBy("kind").agg(F.count("*").alias("n"))  # a row for each kind
     chosen = found.join(F.broadcast(sizes), "kind").where(F.pmod(F.xxhash64("value"), F.lit(1 << 30)) < F.lit(float(1 << 30)) * sample / F.col("n"))
-    shapes: list[list[str]] = [[], [], [], []]
+    tokens: list[list[str]] = [[], [], [], []]  # about ``sample`` of each kind, none above LONGEST_EXAMPLE characters
     for r in chosen.select("kind", "value").orderBy("kind", "value").toLocalIterator():
-        shapes[r.kind].append(shape(r.value))
+        tokens[r.kind].append(r.value)
+    begun = [(Counter(t[:BEGINNING] for t in known), COMMON * len(known)) for known in tokens[:3]]
+    beginnings = frozenset(x for counts, least in begun for x, n in counts.items() if n > max(least, FEWEST))
+    shapes = [[shape(t, beginnings) for t in known] for known in tokens[:3]] + [[shape(t) for t in tokens[3]]]
     automata = []
     for known in shapes[:3]:
         if known:
@@ -210,7 +233,7 @@ def fit_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Fo
     firsts: Counter = Counter()
     for pair, n in pairs.items():
         firsts[pair[0]] += n
-    return FormatModel(automata, {pair: math.log(n / firsts[pair[0]]) for pair, n in pairs.items()})
+    return FormatModel(automata, {pair: math.log(n / firsts[pair[0]]) for pair, n in pairs.items()}, beginnings)
 
 
 def find_secrets(text: Column, model: FormatModel) -> Column:
