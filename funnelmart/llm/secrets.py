@@ -177,7 +177,8 @@ class FormatModel:
     def spans(self, text: str) -> list[Span]:
         """The fixed patterns' spans and, apart from them, tokens of a known format."""
         base = base_spans(text)
-        if not self.automata:
+        # Distinct tokens first: hardly any text holds one of a known format.
+        if not self.automata or not any(map(self.matches, set(CANDIDATE.findall(text)))):
             return base
         return sorted(base + [(m.start(), 3, m.end()) for m in _apart(text, base) if self.matches(m[0])])
 
@@ -196,6 +197,9 @@ def _apart(text: str, spans: list[Span]) -> Iterator[re.Match]:
 def _examples(text: str) -> Iterator[tuple[int, str]]:
     """Credentials by kind, and other tokens as kind 3."""
     spans = base_spans(text)
+    if not spans:
+        yield from ((3, token) for token in set(CANDIDATE.findall(text)))
+        return
     for start, kind, end in spans:
         yield kind, ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
     for m in _apart(text, spans):
