@@ -154,7 +154,7 @@ class FormatModel:
     automata: list[Automaton]
     ordinary: dict[str, float]  # log probability of a character class after another
     beginnings: frozenset[str] = frozenset()
-    known: dict[str, bool] = field(default_factory=dict, repr=False)
+    known: dict[str | tuple[bool, int], bool] = field(default_factory=dict, repr=False)
 
     def plain(self, token: str) -> float:
         """Mean log likelihood of a character under the model of ordinary tokens."""
@@ -163,15 +163,18 @@ class FormatModel:
 
     def matches(self, token: str) -> bool:
         """Whether some format is likelier than an ordinary token. Answers for short tokens
-        are remembered, since most are words."""
-        if (answer := self.known.get(token)) is None:
+        are remembered; words of one length have one shape, so they share theirs."""
+        key: str | tuple[bool, int] = token
+        if token[1:].islower() and token.isalpha() and token.strip("abcdef") and token[:BEGINNING] not in self.beginnings:
+            key = token[0].isupper(), len(token)
+        if (answer := self.known.get(key)) is None:
             scores = [(a.likelihood(shape(token, self.beginnings)), a.least) for a in self.automata]
             best = max((score for score, least in scores if score >= least), default=-math.inf)
             answer = best > self.plain(shape(token)) if best > -math.inf else False
             if len(token) <= LONGEST_EXAMPLE:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
-                self.known[token] = answer
+                self.known[key] = answer
         return answer
 
     def spans(self, text: str) -> list[Span]:
