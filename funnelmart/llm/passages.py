@@ -1,11 +1,12 @@
 """Removing passages that repeat across documents.
 
 A text is a row of lines; a long line counts as one line for each of its sentences.
-For every line, the shortest passage worth removing that begins with it and the shortest
-that ends with it are looked up in the whole table. Together these cover every longer
-passage from its first line to its last, wherever it stands. Of equal passages the first
-one stays and the lines of the others go, after their bytes have been compared. A line
-that goes therefore always stands once more, further ahead."""
+Hashes rolling over two neighbouring lines choose where chunks begin and end: a border
+lies wherever the hash is none that an earlier place has too. The choice depends on the
+lines of a passage alone, so a passage has the same borders wherever it stands, and goes
+from its first line to its last. The first place of a passage stays. The others go, after
+their bytes have been compared. A line that goes therefore always stands once more,
+further ahead."""
 
 from __future__ import annotations
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from funnelmart.llm.common import read_table, written
 
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
-LEAST_BYTES = 60   # shorter passages stay: stock phrases are no copied passages
-LONG_LINE = 50     # words; a line with more is a passage by itself, others only together
+LINE_ENDS = ("\n", ". ", "! ", "? ")
+LEAST_BYTES = 60   # shorter chunks stay: stock phrases are no copied passages
+LONG_LINE = 50     # words; a line with more is a chunk by itself, others only together
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,50 +28,69 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    return F.filter(F.split(text, LINE_END), lambda line: line != "")
+    """The lines with their ends. Marking the ends and splitting there takes a fraction of
+    the time of a pattern that looks behind, which is left for texts that hold the mark."""
+    mark, marked = "\x01", text
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + mark))
+    lines = F.when(F.contains(text, F.lit(mark)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, mark))
+    return F.filter(lines, lambda line: line != "")
 
 
-def _weight(line: Column) -> Column:
-    """Lines that weigh ``LEAST_BYTES`` together are a passage; one line weighs less, unless it is long."""
-    size = F.octet_length(line)
-    return (F.when(size < LEAST_BYTES, size)
-            .when((size > 2 * LONG_LINE) & (F.size(F.split(F.trim(line), r"\s+")) > LONG_LINE), LEAST_BYTES).otherwise(LEAST_BYTES - 1))
+def _is_long(line: Column) -> Column:
+    return (F.octet_length(line) > 2 * LONG_LINE) & (F.size(F.split(F.trim(line), r"\s+")) > LONG_LINE)
 
 
-def _reach(weights: Column) -> Column:
-    """For each line the number of lines in the shortest passage that begins with it, null if the text ends before."""
+def rolling_hashes(text: Column) -> Column:
+    """array of struct(at, hash): one for each two neighbouring lines and one for each long
+    line. ``at`` is twice the number of the line, and one more for two lines."""
 
-    def within(i: Column, most: int) -> Column:
-        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("weight"))
-        return F.aggregate(F.slice(weights, i + 1, most), start, lambda sum_, w: F.when(sum_["weight"] >= LEAST_BYTES, sum_).otherwise(
-            F.struct((sum_["n"] + 1).alias("n"), (sum_["weight"] + w).alias("weight"))), lambda sum_: F.when(sum_["weight"] >= LEAST_BYTES, sum_["n"]))
+    def pairs(hashes: Column) -> Column:
+        return F.transform(F.slice(hashes, F.lit(2), F.size(hashes)), lambda after, i: F.struct(
+            (2 * i + 1).alias("at"), F.xxhash64(F.get(hashes, i), after).alias("hash")))
 
-    def count(weight: Column, i: Column) -> Column:
-        two = weight + F.get(weights, i + 1)
-        # A line has a byte at least, so no passage needs more lines than bytes. Most need few.
-        return (F.when(weight >= LEAST_BYTES, 1).when(two >= LEAST_BYTES, 2).when(two + F.get(weights, i + 2) >= LEAST_BYTES, 3)
-                .otherwise(F.coalesce(within(i, 6), within(i, 16), within(i, LEAST_BYTES))))
+    def single(lines: Column) -> Column:
+        return F.filter(F.transform(lines, lambda line, i: F.when(_is_long(line), F.struct((2 * i).alias("at"), F.xxhash64(line).alias("hash")))),
+                        lambda found: found.isNotNull())
 
-    return F.transform(weights, count)
+    return _let(split_lines(text), lambda lines: F.concat(_let(F.transform(lines, lambda line: F.xxhash64(line)), pairs), single(lines)))
 
 
-def shortest_passages(text: Column) -> Column:
-    """array of struct(start, n, mark): first line, number of lines and hash of the
-    shortest passages that begin or end with each line."""
+def _first_line(at: Column) -> Column:
+    return F.shiftright(at, 1)
 
-    def places(ahead: Column, back: Column) -> Column:
-        begun = F.transform(ahead, lambda n, i: F.struct(i.alias("start"), n.alias("n")))
-        ended = F.transform(back, lambda n, i: F.struct((i - n + 1).alias("start"), n.alias("n")))
-        return F.concat(F.filter(begun, lambda p: p["n"].isNotNull()),
-                        F.filter(ended, lambda p: p["n"].isNotNull() & (F.get(ahead, p["start"]) != p["n"])))
 
-    def marked(lines: Column, found: Column) -> Column:
-        return _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: F.transform(found, lambda p: F.struct(
-            p["start"].alias("start"), p["n"].alias("n"), F.xxhash64(F.slice(hashes, p["start"] + 1, p["n"])).alias("mark"))))
+def _last_line(at: Column) -> Column:
+    return F.shiftright(at + 1, 1)
 
-    return _let(split_lines(text), lambda lines: _let(F.transform(lines, _weight), lambda weights: _let(
-        _reach(weights), lambda ahead: _let(F.reverse(_let(F.reverse(weights), _reach)), lambda back: _let(
-            places(ahead, back), lambda found: marked(lines, found))))))
+
+def _joined(lines: Column, first: Column, last: Column) -> Column:
+    return F.array_join(F.slice(lines, first + 1, last - first + 1), "")
+
+
+def _hash(lines: Column, at: Column) -> Column:
+    """The rolling hash at a place."""
+    one = F.xxhash64(F.get(lines, _first_line(at)))
+    return F.when(at % 2 == 0, one).otherwise(F.xxhash64(one, F.xxhash64(F.get(lines, _last_line(at)))))
+
+
+def _clashes(documents: DataFrame) -> list[int]:
+    """Hashes that different lines share. None are to be expected below billions of passages."""
+    found = documents.select(F.inline(_let(split_lines(F.col("text")), lambda lines: F.transform("places", lambda at: F.struct(
+        _hash(lines, at).alias("hash"), _joined(lines, _first_line(at), _last_line(at)).alias("body"))))))
+    return [r.hash for r in found.groupBy("hash").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("hash").collect()]
+
+
+def _chunks(lines: Column, repeated: Column) -> Column:
+    """array of struct(first, last): the lines between borders, where the places in
+    ``repeated`` overlap without a gap. Those with few bytes are left out."""
+
+    def between(places: Column) -> Column:
+        begins = F.filter(places, lambda at, i: (i == 0) | (_last_line(F.get(places, i - 1)) < _first_line(at)))
+        ends = F.filter(places, lambda at, i: (i == F.size(places) - 1) | (_last_line(at) < _first_line(F.get(places, i + 1))))
+        return F.zip_with(begins, ends, lambda a, b: F.struct(_first_line(a).alias("first"), _last_line(b).alias("last")))
+
+    return F.filter(_let(F.array_sort(repeated), between), lambda c: F.octet_length(_joined(lines, c["first"], c["last"])) >= LEAST_BYTES)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -81,28 +101,27 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     document and are all treated alike. Null texts stay null."""
     keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(f"row.{doc_id}", f"row.{text}"))
     body = F.col(f"row.{text}")
-    places = written(keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.inline(shortest_passages(body))), "passage-places", compression="zstd")
+    places = written(keyed.select(F.col(f"row.{doc_id}").alias("id"), "key", F.inline(rolling_hashes(body))), "passage-places", compression="zstd")
     # Written before it is joined, so that adaptive execution can split a passage that is everywhere.
-    shared = written(places.groupBy("mark").count().where("count > 1").select("mark"), "shared-passages")
-    repeated = written(places.join(shared, "mark"), "passage-repeats", compression="zstd")
-    first = written(repeated.groupBy("mark").agg(F.min(F.struct("id", "key", "start")).alias("first")), "first-passages", compression="zstd")
-    # What each document has of repeated passages: those to remove and those that stay.
-    known = (repeated.join(first, "mark")
-             .select("key", F.struct("start", "n", "mark", ((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))).alias("again")).alias("found"))
-             .groupBy("key").agg(F.collect_set("found").alias("found")))
+    shared = written(places.groupBy("hash").count().where("count > 1").select("hash"), "shared-passages")
+    repeated = written(places.join(shared, "hash"), "passage-repeats", compression="zstd")
+    first = written(repeated.groupBy("hash").agg(F.min(F.struct("id", "key", "at")).alias("first")), "first-passages", compression="zstd")
+    # What each document has of repeated passages: places that an earlier one equals, and first places.
+    again = (F.col("key") != F.col("first.key")) | (F.col("at") != F.col("first.at"))
+    known = (repeated.join(first, "hash").groupBy("key")
+             .agg(F.collect_set(F.when(again, F.col("at"))).alias("again"), F.collect_set(F.when(~again, F.col("at"))).alias("new")))
     joined = written(keyed.join(known, "key", "left").drop("key"), "passage-documents", compression="zstd")
-    # Hashes shared by different texts: none to be expected below billions of passages.
-    bytes_of = joined.where("found IS NOT NULL").select(F.inline(_let(split_lines(body), lambda lines: F.transform("found", lambda f: F.struct(
-        f["mark"].alias("mark"), F.array_join(F.slice(lines, f["start"] + 1, f["n"]), "").alias("body"))))))
-    clashes = [r.mark for r in bytes_of.groupBy("mark").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("mark").collect()]
-    again = F.filter("found", lambda f: f["again"] & ~f["mark"].isin(clashes))
-    gone = F.flatten(F.transform(again, lambda f: F.sequence(f["start"], f["start"] + f["n"] - 1)))
+    clashes = _clashes(joined.where("again IS NOT NULL").select(body.alias("text"), F.concat("again", "new").alias("places")))
 
     def rest(lines: Column) -> Column:
+        alike = F.col("again")
+        if clashes:
+            alike = F.filter(alike, lambda at: ~_hash(lines, at).isin(clashes))
+        gone = F.flatten(F.transform(_chunks(lines, alike), lambda c: F.sequence(c["first"], c["last"])))
         return _let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda stay: F.struct(
             F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "").alias("kept"), (F.size(lines) - F.size(stay)).alias("n_removed")))
 
-    cut = joined.select("row", F.when(F.col("found").isNotNull(), _let(split_lines(body), rest)).alias("cut"))
+    cut = joined.select("row", F.when(F.size("again") > 0, _let(split_lines(body), rest)).alias("cut"))
     return cut.select("row", F.when(F.col("cut").isNull(), body).otherwise(F.col("cut.kept")).alias("kept"), F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"))
 
 
