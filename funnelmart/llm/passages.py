@@ -68,16 +68,24 @@ def _joined(lines: Column, first: Column, last: Column) -> Column:
     return F.array_join(F.slice(lines, first + 1, last - first + 1), "")
 
 
-def _hash(lines: Column, at: Column) -> Column:
-    """The rolling hash at a place."""
-    one = F.xxhash64(F.get(lines, _first_line(at)))
-    return F.when(at % 2 == 0, one).otherwise(F.xxhash64(one, F.xxhash64(F.get(lines, _last_line(at)))))
+def _hashes(lines: Column, at: Column) -> Column:
+    """The hashes of the lines at a place and the rolling hash, if they are two."""
+    one, two = (F.xxhash64(F.get(lines, i)) for i in (_first_line(at), _last_line(at)))
+    return F.when(at % 2 == 0, F.array(one)).otherwise(F.array(one, two, F.xxhash64(one, two)))
 
 
 def _clashes(documents: DataFrame) -> list[int]:
-    """Hashes that different lines share. None are to be expected below billions of passages."""
-    found = documents.select(F.inline(_let(split_lines(F.col("text")), lambda lines: F.transform("places", lambda at: F.struct(
-        _hash(lines, at).alias("hash"), _joined(lines, _first_line(at), _last_line(at)).alias("body"))))))
+    """Hashes that different lines, or different pairs of lines, share. None are to be
+    expected below billions of passages. Each line is compared once; of a pair the first
+    line's hash is enough, since that and the rolling hash leave one choice for the second."""
+
+    def stands_for(lines: Column) -> Column:
+        used = F.array_distinct(F.flatten(F.transform("places", lambda at: F.array(_first_line(at), _last_line(at)))))
+        pairs = F.transform(F.filter("places", lambda at: at % 2 == 1), lambda at: _let(_hashes(lines, at), lambda h: F.struct(
+            h[2].alias("hash"), h[0].cast("string").alias("body"))))
+        return F.concat(pairs, F.transform(used, lambda i: F.struct(F.xxhash64(F.get(lines, i)).alias("hash"), F.get(lines, i).alias("body"))))
+
+    found = documents.select(F.inline(_let(split_lines(F.col("text")), stands_for)))
     return [r.hash for r in found.groupBy("hash").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("hash").collect()]
 
 
@@ -116,7 +124,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def rest(lines: Column) -> Column:
         alike = F.col("again")
         if clashes:
-            alike = F.filter(alike, lambda at: ~_hash(lines, at).isin(clashes))
+            alike = F.filter(alike, lambda at: ~F.arrays_overlap(_hashes(lines, at), F.array(*map(F.lit, clashes))))
         gone = F.flatten(F.transform(_chunks(lines, alike), lambda c: F.sequence(c["first"], c["last"])))
         return _let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda stay: F.struct(
             F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "").alias("kept"), (F.size(lines) - F.size(stay)).alias("n_removed")))
