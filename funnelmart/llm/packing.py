@@ -108,7 +108,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         for batch in batches:
-            for at, part in slices(batch.column(2)):
+            for at, part in slices(batch.column(2), 1 << 20):
                 ids, counts = encoder.encode(part)
                 ids = np.insert(ids, np.cumsum(counts), END_ID).astype("<u4")
                 ends = np.cumsum(counts + 1) * 4

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 # so marks that follow can be cut off and encoded by themselves.
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]*")
 MARKS = ".,;:!?"
-REMEMBERED = 1_000_000  # parts of words a worker keeps before it starts afresh
+REMEMBERED = 500_000  # parts of words a worker keeps before it starts afresh
 CHUNK = 2_000
 
 
