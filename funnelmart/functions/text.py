@@ -49,14 +49,14 @@ def strip_bom(text: Column | str) -> Column:
 def _unquote(f: Column) -> Column:
     """Remove one pair of surrounding double quotes and undo doubled quotes."""
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(f.rlike(QUOTED_PATTERN), F.regexp_replace(inner, '""', '"')).otherwise(f)
+    return F.when(f.startswith('"') & f.rlike(QUOTED_PATTERN), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def split_fields(line: Column | str) -> Column:
     """Array of the comma-separated fields of a line, unquoted, with an empty
     field as NULL."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.nullif(_unquote(f), F.lit("")))
+    return F.transform(raw, lambda f: F.when((f != "") & (f != '""'), _unquote(f)))
 
 
 def strip_quotes(field: Column | str) -> Column:
@@ -72,15 +72,12 @@ def parse_timestamp(text: Column | str) -> Column:
 
     Zone-less text is taken as UTC and an offset is subtracted. The zone is
     always written out before parsing, so the result does not depend on the
-    session time zone."""
+    session time zone. In text that matches the pattern, day, clock and offset
+    have fixed places, so the pattern is matched only once."""
     t = _col(text)
-    day = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
-    zone = F.regexp_extract(t, TIMESTAMP_PATTERN, 4)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    stamp = F.try_to_timestamp(
-        F.concat(day, F.lit(" "), clock, offset), F.lit("yyyy-MM-dd HH:mm:ssXXX")
-    )
+    has_offset = F.substring(t, -6, 1).isin("+", "-") & (F.length(t) > 19)
+    offset = F.when(has_offset, F.substring(t, -6, 6)).otherwise(F.lit("+00:00"))
+    stamp = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8), offset).try_cast("timestamp")
     return F.when(t.rlike(TIMESTAMP_PATTERN), stamp)
 
 

@@ -84,20 +84,21 @@ def parse_landing(lines: DataFrame, kind: str) -> DataFrame:
     return parse_lines(lines_of_kind(lines, kind), kind)
 
 
-def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """:func:`parse_landing` for lines that are all of one kind, whatever their file's name."""
+def parse_lines(lines: DataFrame, kind: str, headers: DataFrame | None = None) -> DataFrame:
+    """:func:`parse_landing` for lines that are all of one kind, whatever their file's name.
+    ``headers`` are the first lines, by default looked for among ``lines``."""
     schema = RAW_SCHEMAS[kind]
-    parsed = _parsed(lines, schema.fields).withColumn("reason", F.when(F.col("role") == DATA, _reason(schema)))
+    parsed = _parsed(lines, schema.fields, headers).withColumn("reason", F.when(F.col("role") == DATA, _reason(schema)))
     return parsed.select("line_id", "file_name", "line_no", "role", "line", *schema.fieldNames(), "reason")
 
 
-def _parsed(lines: DataFrame, fields: list[T.StructField]) -> DataFrame:
+def _parsed(lines: DataFrame, fields: list[T.StructField], headers: DataFrame | None = None) -> DataFrame:
     """Lines with their role and, for data lines, the value of each field as written
     (``_raw_<name>``) and parsed. One scan reads the headers and one the lines."""
     rows = lines.select(
         "line_id", "file_name", "line_no", "line", text.strip_line_end("line").alias("_text"))
-    headers = rows.where(F.col("line_no") == 1).select(
-        "file_name", text.split_fields(text.strip_bom("_text")).alias("_header"))
+    first = lines.where(F.col("line_no") == 1) if headers is None else headers
+    headers = first.select("file_name", text.split_fields(text.strip_bom(text.strip_line_end("line"))).alias("_header"))
     role = (F.when(F.col("line_no") == 1, F.lit(HEADER))
             .when(F.col("_text") == "", F.lit(EMPTY))
             .otherwise(F.lit(DATA)))
@@ -174,7 +175,9 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
               .withColumn("above", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
-    return lines.join(blocks, ["path", "block"]).select(
+    # Spark lists files and their blocks on the driver, so a row for each fits a broadcast. A
+    # shuffle would put all lines of a block, or of a file, into one task.
+    return lines.join(F.broadcast(blocks), ["path", "block"]).select(
         F.lit(None).cast("bigint").alias("line_id"), "file_name",
         (F.col("id") - F.col("first") + F.col("above") + 1).alias("line_no"), "line")
 
@@ -182,7 +185,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """:func:`parse_lines` for the CSV files under ``path``, which are all of ``kind``
     whatever their names and folders."""
-    return parse_lines(read_csv_files(spark, path), kind)
+    lines = read_csv_files(spark, path)
+    return parse_lines(lines, kind, F.broadcast(lines.where(F.col("line_no") == 1)))
 
 
 def read_raw_csv(spark: SparkSession, path: str, kind: str) -> LoadResult:

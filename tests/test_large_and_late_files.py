@@ -92,3 +92,21 @@ def test_stored_mart_answers_kpis_and_shows_damage(spark, tmp_dir):
 def test_writing_again_replaces_the_store(spark, tmp_dir):
     first = jobs.store_product_by_day(spark, data_dir("sf0.001"), tmp_dir).count()
     assert jobs.store_product_by_day(spark, data_dir("sf0.001"), tmp_dir).count() == first
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/one")
+    with open(f"{tmp_dir}/one/customers.csv", "w") as f:
+        f.write("\n".join([HEADER, *[f"C{k},2026-01-01,25-34,AE,retail" for k in range(2000)]]) + "\n")
+    changed = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        parsed = landing.parse_files(spark, f"{tmp_dir}/one", "customers")
+        rows = parsed.select("line_no", "customer_id", "reason", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.line_no, r.customer_id, r.reason) for r in rows if r.line_no > 1) == [(k + 2, f"C{k}", None) for k in range(2000)]
+    assert len({r.task for r in rows}) > 1
