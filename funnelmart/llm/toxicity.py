@@ -42,6 +42,7 @@ SURENESS = 3.5          # standard errors taken off a term's share of toxic docu
 FEWEST = 3              # toxic documents that hold a term worth learning
 THRESHOLD = 0.3
 REMEMBERED = 1 << 15    # restored words that a worker keeps at hand
+SCORED = 1 << 17        # words whose scores a worker keeps at hand
 
 
 @dataclass
@@ -53,6 +54,7 @@ class ToxicityModel:
     terms: dict[str, float] = field(default_factory=dict)
     base: float = 0.0
     readings: dict[tuple[str, bool], str] = field(default_factory=dict, repr=False)
+    shares: dict[str, float] = field(default_factory=dict, repr=False)
 
     def restore(self, word: str) -> list[str]:
         """The plain words that a written token stands for. One-character words in a row,
@@ -112,40 +114,57 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text the highest share of toxic documents among its terms."""
-        rows, codes, terms = document_terms(texts, self)
+        rows, codes, words = written_words(texts)
         out = np.full(len(texts), self.base)
-        np.maximum.at(out, rows, np.fromiter((self.terms.get(t, self.base) for t in terms), float, len(terms))[codes])
+        np.maximum.at(out, rows, np.fromiter(map(self.share, words), float, len(words))[codes])
         return out
 
+    def share(self, word: str) -> float:
+        """The highest share of toxic documents among the terms of a written word. Shares are
+        remembered, since most of a text's words are common ones."""
+        if (known := self.shares.get(word)) is None:
+            known = max((self.terms.get(t, self.base) for w in self.restore(word) for t in word_terms(w)), default=self.base)
+            if len(word) <= LONGEST_DISGUISE:
+                if len(self.shares) >= SCORED:
+                    self.shares.clear()
+                self.shares[word] = known
+        return known
+
 
 def _sign(letter: str) -> int:
     at = LETTERS.find(letter)
     return at if at >= 0 else OTHER
 
 
-def document_terms(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Distinct terms of each text: restored words and, marked by a dash, their
-    beginnings. Returns rows, codes and the terms by code."""
+def word_terms(word: str) -> list[str]:
+    """A restored word and, marked by a dash, its beginnings."""
+    return [word, *[word[:n] + "-" for n in STEMS if n <= len(word)]]
+
+
+def written_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Words of each text as written, and runs of more than two one-character words, joined by
+    spaces. Returns rows, codes and the words by code."""
     rows, codes, words = split_words(pc.utf8_lower(texts))
-    single = np.fromiter((len(w.strip(EDGES + "!") or w) == 1 for w in words), bool, len(words))[codes] if len(codes) else np.zeros(0, bool)
-    edge = np.flatnonzero(np.diff(np.concatenate(([0], single, [0])).astype(int)) | np.concatenate(([0], np.diff(rows) != 0, [0]))[:len(single) + 1] if len(single) else np.zeros(1, int))
-    spelled: list[tuple[int, str]] = []
-    for a, b in zip(edge[:-1], edge[1:], strict=True):
-        if b - a > 2 and single[a]:
-            spelled.append((int(rows[a]), " ".join(words[c] for c in codes[a:b])))
+    short = np.fromiter((len(w) == 1 or len(w.strip(EDGES + "!") or w) == 1 for w in words), bool, len(words))
+    single = short[codes]
+    # A run begins, and another ends, where the text or the kind of word changes.
+    edge = np.concatenate(([0], np.flatnonzero((np.diff(single) | (np.diff(rows) != 0))) + 1, [len(codes)])) if len(codes) else np.zeros(1, int)
+    long = np.flatnonzero(single[edge[:-1]] & (np.diff(edge) > 2)) if len(codes) else []
+    spelled = [(rows[edge[k]], " ".join(words[c] for c in codes[edge[k]:edge[k + 1]])) for k in long]
     at = {w: k for k, w in enumerate(words)}
     for _, w in spelled:
         at.setdefault(w, len(at))
     rows = np.concatenate((rows, np.array([r for r, _ in spelled], rows.dtype)))
     codes = np.concatenate((codes, np.array([at[w] for _, w in spelled], codes.dtype)))
+    return rows, codes, list(at)
+
+
+def document_terms(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Distinct terms of each text: restored words and their beginnings. Returns rows,
+    codes and the terms by code."""
+    rows, codes, words = written_words(texts)
     ids: dict[str, int] = {}
-    parts = []
-    for word in at:
-        found = []
-        for w in model.restore(word):
-            found.append(ids.setdefault(w, len(ids)))
-            found += [ids.setdefault(w[:n] + "-", len(ids)) for n in STEMS if n <= len(w)]
-        parts.append(found)
+    parts = [[ids.setdefault(t, len(ids)) for w in model.restore(word) for t in word_terms(w)] for word in words]
     rows, codes = distinct_pairs(*expand(parts, rows, codes), len(ids))
     return rows, codes, list(ids)
 
