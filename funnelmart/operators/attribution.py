@@ -13,6 +13,8 @@ from funnelmart.schemas import CLICK, IMPRESSION, LEAD
 
 # Ends of a path besides campaigns.
 START, ACCOUNT, NONE = "start", "account", "none"
+# A person's days are dealt over this many groups.
+DAY_PARTS = 16
 
 
 def campaign_overlap(marketing: DataFrame) -> DataFrame:
@@ -37,25 +39,33 @@ def campaign_steps(customers: DataFrame, marketing: DataFrame, products: DataFra
     (``account``) or not (``none``).
 
     A path holds a person's touches in order of time, those of an account up to its opening.
-    Steps from a campaign to itself are left out: they change no path's chances. Neighbours
-    are looked for within days and then between days, so that a profile shared by very many
-    interactions isn't one task's work."""
-    touches = (marketing.where(F.col("event_type").isin(IMPRESSION, CLICK, LEAD)).select("customer_id", "event_ts", "campaign_id").distinct()
-               .join(opened_accounts(customers, products), "customer_id", "left")
-               .where(F.col("opened_ts").isNull() | (F.col("event_ts") <= F.col("opened_ts")))
-               .select("customer_id", utc_date("event_ts").alias("day"), "event_ts", "campaign_id", F.col("opened_ts").isNotNull().alias("won")))
-    in_day = Window.partitionBy("customer_id", "day").orderBy("event_ts", "campaign_id")
-    within = touches.select(F.lag("campaign_id").over(in_day).alias("from_campaign"), F.col("campaign_id").alias("to_campaign")).where("from_campaign IS NOT NULL")
-    touch = F.struct("event_ts", "campaign_id")
-    days = touches.groupBy("customer_id", "day", "won").agg(F.min(touch).alias("first"), F.max(touch).alias("last"))
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    days = days.select("won", F.lag("last.campaign_id").over(by_day).alias("before"), F.col("first.campaign_id").alias("first"),
-                       F.col("last.campaign_id").alias("last"), F.lead("day").over(by_day).isNull().alias("ends"))
-    none = F.lit(None).cast("string")
-    between = days.select(F.when(F.col("before").isNull(), START).otherwise("step").alias("kind"), F.col("before").alias("from_campaign"), F.col("first").alias("to_campaign"))
-    ends = days.where("ends").select(F.when(F.col("won"), ACCOUNT).otherwise(NONE).alias("kind"), F.col("last").alias("from_campaign"), none.alias("to_campaign"))
-    return (within.select(F.lit("step").alias("kind"), "from_campaign", "to_campaign").union(between).union(ends)
-            .where("from_campaign IS NULL OR to_campaign IS NULL OR from_campaign <> to_campaign")
+    Steps from a campaign to itself are left out: they change no path's chances, and so
+    repeated rows change nothing. Neighbours are looked for within days and then between
+    days. A person's days are dealt over groups that each hold the account's opening too, so
+    that a profile shared by very many interactions isn't one task's work."""
+    opened = opened_accounts(customers, products).select("customer_id", F.col("opened_ts").alias("event_ts"), F.lit(True).alias("opening"))
+    touches = (marketing.where(F.col("event_type").isin(IMPRESSION, CLICK, LEAD))
+               .select("customer_id", "event_ts", "campaign_id", utc_date("event_ts").alias("day"), F.lit(False).alias("opening"))
+               .withColumn("part", F.pmod(F.unix_date("day"), F.lit(DAY_PARTS))))
+    dealt = touches.unionByName(opened.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1)))), allowMissingColumns=True)
+    in_part = Window.partitionBy("customer_id", "part").orderBy("event_ts", "opening", "campaign_id")
+
+    def other_day(neighbour):
+        return F.coalesce(neighbour("day").over(in_part) != F.col("day"), F.lit(True))
+
+    touches = dealt.select("customer_id", "event_ts", "campaign_id", "opening", F.lag("campaign_id").over(in_part).alias("before"), other_day(F.lag).alias("begins"),
+                           other_day(F.lead).alias("ends"), F.max("opening").over(in_part).alias("too_late")).where("NOT too_late")
+    within = touches.where("NOT begins").select(F.lit("step").alias("kind"), F.col("before").alias("from_campaign"), F.col("campaign_id").alias("to_campaign"))
+
+    # Between days only the first and last touch of each count.
+    by_time = Window.partitionBy("customer_id").orderBy("event_ts", "opening", "campaign_id", F.desc("begins"))
+    edges = (touches.where("begins OR ends").select("customer_id", "event_ts", "campaign_id", "opening", "begins").unionByName(opened, allowMissingColumns=True)
+             .select("campaign_id", "opening", "begins", F.lag("campaign_id").over(by_time).alias("before"), F.lead("opening").over(by_time).isNull().alias("is_last")))
+    between = edges.selectExpr(f"""inline(array(
+        CASE WHEN begins THEN struct(if(before IS NULL, '{START}', 'step') AS kind, before AS from_campaign, campaign_id AS to_campaign)
+             WHEN opening AND before IS NOT NULL THEN struct('{ACCOUNT}' AS kind, before AS from_campaign, NULL AS to_campaign) END,
+        CASE WHEN is_last AND NOT opening THEN struct('{NONE}' AS kind, campaign_id AS from_campaign, NULL AS to_campaign) END))""").where("kind IS NOT NULL")
+    return (within.unionByName(between).where("from_campaign IS NULL OR to_campaign IS NULL OR from_campaign <> to_campaign")
             .groupBy("kind", "from_campaign", "to_campaign").agg(F.count(F.lit(1)).alias("n")))
 
 

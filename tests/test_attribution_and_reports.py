@@ -4,6 +4,7 @@ publishing, against plain versions in Python and SQL."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict, deque
 
 import numpy as np
@@ -95,6 +96,47 @@ def test_no_account_means_no_removal_effect(spark):
     assert {(r.removal_effect, r.accounts) for r in found} == {(None, 0.0)}
 
 
+def _rows_dealt_by_customer_alone(node) -> list[int]:
+    """Rows of each shuffle that brings all rows of a customer into one task."""
+    children = node.children()
+    below = [n for k in range(children.size()) for n in _rows_dealt_by_customer_alone(children.apply(k))]
+    if re.match(r"Exchange hashpartitioning\(customer_id#\d+, \d+\)", node.simpleString(100)):
+        below.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return below
+
+
+def test_paths_of_a_profile_shared_by_many_interactions(spark):
+    """Made-up touches: SHARED has thousands, and CUST00001 has some after its account as well."""
+    rng = np.random.default_rng(4)
+    touches = [(f"2026-01-{rng.integers(1, 25):02d} {rng.integers(24):02d}:{rng.integers(60):02d}:00", who, f"CMP{rng.integers(4)}", "google", "web", "mobile", "click", None)
+               for who, n in (("SHARED", 4000), ("CUST00001", 200), ("CUST00002", 3)) for _ in range(n)]
+    opened = {"CUST00001": "2026-01-09 12:00:00"}
+    paths = defaultdict(list)
+    for ts, who, campaign, *_ in sorted(set(touches)):
+        if ts <= opened.get(who, ts):
+            paths[who].append(campaign)
+    expected: Counter = Counter()
+    for who, path in paths.items():
+        expected["start", None, path[0]] += 1
+        expected["account" if who in opened else "none", path[-1], None] += 1
+        expected.update(("step", a, b) for a, b in zip(path[:-1], path[1:], strict=True) if a != b)
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        steps = attribution.campaign_steps(customers_df(spark), marketing_df(spark, touches + touches[:50]),
+                                           products_df(spark, [(ts, who, "account", "opened", None) for who, ts in opened.items()]))
+        got = {(r.kind, r.from_campaign, r.to_campaign): r.n for r in steps.collect()}
+        together = _rows_dealt_by_customer_alone(steps._jdf.queryExecution().executedPlan())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == expected
+    assert together and max(together) < 100
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reports_know_only_what_had_arrived(spark, scale):
     from conftest import duck_over
