@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from funnelmart.llm.common import distinct_pairs, expand, mix, slices, split_words
 
 TERM = re.compile(r"[^\W_]+")
+GAPS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))  # ASCII signs between terms become spaces
 LEVELS = 8        # subset densities 1/4, 1/8, ... 1/512
 PER_LEVEL = 16    # random subsets of each density
 EMPTY = "0000"    # hash of a subset that holds none of the document's terms
+MISSING = "-" * len(EMPTY) * LEVELS * PER_LEVEL  # stands for a null fingerprint
 
 
 def document_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -36,7 +38,8 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
                 terms, rows, codes = _terms(part)
                 _, codes = distinct_pairs(rows, codes, len(terms))
                 n = np.bincount(codes, minlength=len(terms))
-                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(n, pa.int64())], ["term", "n"])
+                found = pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(n, pa.int64())], ["term", "n"])
+                yield found.filter(pa.array(n > 0))
 
     return (docs.select(F.col(text)).mapInArrow(count, "term string, n long")
             .groupBy("term").agg(F.sum("n").alias("n_docs")))
@@ -62,48 +65,72 @@ def fingerprint(text: Column, lexicon: set[str]) -> Column:
 
     @F.arrow_udf("string")
     def hashes(texts: pa.Array) -> pa.Array:
-        out: list[str] = []
-        for _, part in slices(texts):
-            out += _fingerprints(part, shared.value)
-        return pa.array(out, pa.string())
+        return fingerprint_array(texts, shared.value)
 
     return hashes(text)
 
 
+def fingerprint_array(texts: pa.Array, lexicon: set[str]) -> pa.Array:
+    """What `fingerprint` gives, for tasks that make their texts piece by piece."""
+    out: list[str] = []
+    for _, part in slices(texts):
+        out += _fingerprints(part, lexicon)
+    return pa.array(out, pa.string())
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal subset hashes among the subsets that are not empty on both
     sides, 0 to 1. Two texts without terms are alike; null has likeness 0."""
 
     @F.arrow_udf("double")
     def compare(x: pa.Array, y: pa.Array) -> pa.Array:
-        width = len(EMPTY) * LEVELS * PER_LEVEL
-        u, v = (np.frombuffer("".join(s.fill_null("-" * width).to_pylist()).encode(), f"S{len(EMPTY)}").reshape(len(s), -1) for s in (x, y))
-        empty = EMPTY.encode()
-        used = (u != empty) | (v != empty)
-        same = (u == v) & used & (u != b"----")
-        n = used.sum(1)
-        return pa.array(np.where(n > 0, same.sum(1) / np.maximum(n, 1), 1.0), pa.float64())
+        return likeness_array(x, y)
 
     return compare(a, b)
 
 
+def likeness_array(x: pa.Array, y: pa.Array) -> pa.Array:
+    """What `likeness` gives, for arrays of fingerprints inside a task."""
+    shares = [_likeness(part, y.slice(start, len(part))) for start, part in slices(x.fill_null(MISSING))]
+    return pa.array(np.concatenate(shares) if shares else [], pa.float64())
+
+
+def _likeness(x: pa.Array, y: pa.Array) -> np.ndarray:
+    u, v = (np.frombuffer("".join(s.fill_null(MISSING).to_pylist()).encode(), f"S{len(EMPTY)}").reshape(len(s), -1) for s in (x, y))
+    empty = EMPTY.encode()
+    used = (u != empty) | (v != empty)
+    same = (u == v) & used & (u != b"----")
+    n = used.sum(1)
+    return np.where(n > 0, same.sum(1) / np.maximum(n, 1), 1.0)
+
+
 def _terms(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    rows, codes, words = split_words(pc.utf8_lower(texts))
-    ids: dict[str, int] = {}
-    parts = [[ids.setdefault(t, len(ids)) for t in TERM.findall(w)] for w in words]
-    rows, codes = expand(parts, rows, codes)
-    return list(ids), rows, codes
+    """Terms, and for each place of one its row and its code. Some terms may have no place."""
+    lower = pc.utf8_lower(pc.fill_null(texts, ""))
+    _, offsets, data = lower.buffers()
+    if data is not None:
+        spaced = pa.py_buffer(data.to_pybytes().translate(GAPS))
+        lower = pa.Array.from_buffers(lower.type, len(lower), [None, offsets, spaced], 0, lower.offset)
+    rows, codes, words = split_words(lower)
+    mixed = ~np.fromiter(map(str.isalnum, words), bool, len(words))
+    if not mixed.any():
+        return words, rows, codes
+    ids = {w: k for k, w in enumerate(words)}  # words with signs beyond ASCII hold several terms or none
+    parts = [[ids.setdefault(t, len(ids)) for t in TERM.findall(words[k])] for k in np.flatnonzero(mixed)]
+    apart = mixed[codes]
+    more_rows, more_codes = expand(parts, rows[apart], (np.cumsum(mixed) - 1)[codes[apart]])
+    return list(ids), np.concatenate((rows[~apart], more_rows)), np.concatenate((codes[~apart], more_codes))
 
 
 def _fingerprints(texts: pa.Array, lexicon: set[str]) -> list[str]:
     terms, rows, codes = _terms(texts)
-    hashed = np.fromiter((xxhash.xxh64_intdigest(t) for t in terms), np.uint64, len(terms))
-    known = np.fromiter((t in lexicon for t in terms), bool, len(terms))
-    rows, codes = distinct_pairs(rows, codes, len(terms))
+    known = np.fromiter(map(lexicon.__contains__, terms), bool, len(terms))
     has_known = np.zeros(len(texts), bool)
     has_known[rows[known[codes]]] = True
     keep = known[codes] | ~has_known[rows]
-    rows, values = rows[keep], hashed[codes[keep]]
+    rows, codes = distinct_pairs(rows[keep], codes[keep], len(terms))
+    used, codes = np.unique(codes, return_inverse=True)
+    values = np.fromiter((xxhash.xxh64_intdigest(terms[k]) for k in used), np.uint64, len(used))[codes]
     out = np.zeros((len(texts), PER_LEVEL, LEVELS), np.uint16)
     for draw in range(PER_LEVEL):
         r, salted = rows, mix(values + np.uint64(0x9E3779B97F4A7C15 * (draw + 1) & 0xFFFFFFFFFFFFFFFF))
@@ -116,5 +143,5 @@ def _fingerprints(texts: pa.Array, lexicon: set[str]) -> list[str]:
             folded = mix(np.add.reduceat(mix(salted), first))  # of distinct terms, so equal sets hash alike
             out[r[first], draw, level] = (folded >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)
     digits = out.astype(">u2").tobytes().hex()
-    width = len(EMPTY) * LEVELS * PER_LEVEL
+    width = len(MISSING)
     return [digits[i * width:(i + 1) * width] for i in range(len(texts))]
